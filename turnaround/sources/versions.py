@@ -1,0 +1,52 @@
+"""Snapshot folders for a table that is rewritten as a whole.
+
+Each rewrite goes to a new ``v=<n>`` folder; Spark's committer writes the
+``_SUCCESS`` marker last, so the current table is the highest version that
+has one. A write stopped half-way leaves an unmarked folder that readers
+ignore and the next write replaces. Nothing is deleted.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
+
+
+def committed_versions(spark: SparkSession, table: str) -> list[int]:
+    fs, root, jvm = _fs(spark, table)
+    if not fs.exists(root):
+        return []
+    out = []
+    for st in fs.listStatus(root):
+        name = st.getPath().getName()
+        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            out.append(int(name[2:]))
+    return sorted(out)
+
+
+def version_path(table: str, version: int) -> str:
+    return f"{table.rstrip('/')}/v={version:08d}"
+
+
+def read_current(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame | None:
+    versions = committed_versions(spark, table)
+    if not versions:
+        return None
+    return spark.read.schema(schema).parquet(version_path(table, versions[-1]))
+
+
+def write_version(df: DataFrame, table: str, version: int) -> None:
+    df.write.mode("overwrite").parquet(version_path(table, version))
+
+
+def write_next(spark: SparkSession, df: DataFrame, table: str) -> int:
+    versions = committed_versions(spark, table)
+    v = (versions[-1] + 1) if versions else 1
+    write_version(df, table, v)
+    return v
