@@ -20,7 +20,7 @@ CLOCK_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
 _MICROS_PER_SECOND = 1_000_000
 _MICROS_PER_MINUTE = 60 * _MICROS_PER_SECOND
 _MICROS_PER_DAY = 86_400 * _MICROS_PER_SECOND
-_EPOCH = F.lit("1970-01-01").cast("date")
+_EPOCH_DAY = "1970-01-01"
 
 
 def is_valid_clock(text) -> Column:
@@ -56,7 +56,7 @@ def clock_label(time_text) -> Column:
 
 def day_number(day) -> Column:
     """Days since 1970-01-01 of a date or timestamp."""
-    return F.datediff(col_of(day).cast("date"), _EPOCH).cast("long")
+    return F.datediff(col_of(day).cast("date"), F.lit(_EPOCH_DAY).cast("date")).cast("long")
 
 
 def second_of_day_micros(ts) -> Column:

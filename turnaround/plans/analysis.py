@@ -478,3 +478,33 @@ SELECT patient_id, count(*) AS n_discharges, min(discharge_date) AS first_discha
   CAST(min(gap) AS INTEGER) AS min_gap_days
 FROM g GROUP BY patient_id HAVING count(*) >= 2
 """
+
+DISCHARGE_BACKFILL_SQL = f"""
+SELECT run_date, station, bed, service, patient_id, first_name, last_name, attending, order_date, order_time,
+  discharge_date, discharge_time, order_to_discharge_minutes, length_of_stay
+FROM ({BACKFILL_ROUTED_SQL})
+"""
+
+DISCHARGE_SUMMARY_BACKFILL_SQL = f"""
+WITH s AS (
+  SELECT run_date, report_name, order_to_discharge_minutes AS m,
+    CAST(epoch(try_strptime(order_date || ' ' || replace(order_time, '.', ':'), '%Y-%m-%d %H:%M:%S')) AS BIGINT) AS os,
+    CASE WHEN regexp_full_match(discharge_time, '([01][0-9]|2[0-3])\\.[0-5][0-9]\\.[0-5][0-9]')
+      THEN CAST(epoch(try_strptime(discharge_date || ' ' || replace(discharge_time, '.', ':'), '%Y-%m-%d %H:%M:%S')) AS BIGINT) END AS ds
+  FROM ({BACKFILL_ROUTED_SQL})
+),
+a AS (
+  SELECT run_date, report_name, count(*) AS n_rows,
+    CASE WHEN count(os) > 0 THEN floor(CAST(sum(os) AS DOUBLE) / count(os)) END AS om,
+    CASE WHEN count(ds) > 0 THEN floor(CAST(sum(ds) AS DOUBLE) / count(ds)) END AS dm,
+    round(avg(m), 2) AS avg_minutes
+  FROM s GROUP BY run_date, report_name
+)
+SELECT run_date, report_name, n_rows,
+  lpad(CAST(CAST(floor((om % 86400) / 3600) AS BIGINT) AS VARCHAR), 2, '0') || ':' ||
+    lpad(CAST(CAST(floor((om % 3600) / 60) AS BIGINT) AS VARCHAR), 2, '0') AS avg_order_time,
+  lpad(CAST(CAST(floor((dm % 86400) / 3600) AS BIGINT) AS VARCHAR), 2, '0') || ':' ||
+    lpad(CAST(CAST(floor((dm % 3600) / 60) AS BIGINT) AS VARCHAR), 2, '0') AS avg_discharge_time,
+  avg_minutes AS avg_order_to_discharge_minutes
+FROM a
+"""

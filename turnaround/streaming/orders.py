@@ -121,3 +121,16 @@ def stream_latest_order_per_admission(spark: SparkSession, data_dir: str, out_di
     visits = tables(spark, data_dir).visits
     run_to_end(start_latest_orders(spark, table_stream(spark, data_dir, "care_orders", source), visits, out))
     return read_latest_orders(spark, out)
+
+
+# ---------------------------------------------------------------- reference SQL
+# Final results once the whole feed has streamed in.
+
+STREAM_HOURLY_DISCHARGE_ORDERS_SQL = """
+SELECT date_trunc('hour', entered_ts) AS hour_start, count(DISTINCT order_id) AS n_orders
+FROM care_orders
+WHERE entered_ts IS NOT NULL
+  AND rtrim(substr(upper(order_name), 1, 19), ' ') = 'DISCHARGE PATIENT'
+  AND rtrim(upper(order_status), ' ') IN ('AUC1', 'AUC3', 'COMP', 'AUA2')
+GROUP BY 1
+"""

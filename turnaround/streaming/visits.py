@@ -198,3 +198,15 @@ def stream_daily_outbox(spark: SparkSession, data_dir: str, out_dir: str | None
     out = out_dir or fresh_folder(spark, "stream_daily_outbox")
     run_to_end(start_daily_outbox(spark, data_dir, table_stream(spark, data_dir, "visit_changes", source), out))
     return read_outbox(spark, f"{out}/outbox")
+
+
+# ---------------------------------------------------------------- reference SQL
+
+STREAM_LATE_CHANGE_MONITOR_SQL = """
+WITH c AS (
+  SELECT * FROM visit_changes QUALIFY row_number() OVER (PARTITION BY change_id ORDER BY received_ts) = 1
+)
+SELECT CAST(received_ts AS DATE) AS received_date, count(*) AS n_changes,
+  count(*) FILTER (WHERE received_ts - change_ts > INTERVAL 24 HOUR) AS n_late
+FROM c GROUP BY 1
+"""
