@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from turnaround.config import DEFAULT, ReportConfig
 from turnaround.functions.predicates import code_in_ignore_case, matches_padded_name
+from turnaround.operators.common import bounded_broadcast
 
 VISIT_KEYS = ["admission_id", "patient_id"]
 
@@ -32,6 +33,15 @@ def qualifying_orders(care_orders: DataFrame, cfg: ReportConfig = DEFAULT) -> Da
     return care_orders.where(F.col("admission_id").isNotNull() & F.col("patient_id").isNotNull() & qualifying_test(cfg))
 
 
+def reduce_to(orders: DataFrame, visits: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Keep the orders of the given visits. The visit keys are broadcast
+    when their count is within ``cfg.broadcast_max_rows`` (a day's cohort),
+    so no order row is shuffled; beyond that the semi-join shuffles both
+    sides and adaptive execution splits a hot admission."""
+    keys = bounded_broadcast(visits.select(*VISIT_KEYS).where(F.col("patient_id").isNotNull()), cfg.broadcast_max_rows)
+    return orders.join(keys, VISIT_KEYS, "left_semi")
+
+
 def latest_qualifying(
     care_orders: DataFrame, cfg: ReportConfig = DEFAULT, visits: DataFrame | None = None
 ) -> DataFrame:
@@ -47,7 +57,7 @@ def latest_qualifying(
     """
     orders = qualifying_orders(care_orders, cfg).select(*VISIT_KEYS, "order_id", "entered_ts")
     if visits is not None:
-        orders = orders.join(visits.select(*VISIT_KEYS), VISIT_KEYS, "left_semi")
+        orders = reduce_to(orders, visits, cfg)
     return orders.groupBy(*VISIT_KEYS).agg(
         F.max("entered_ts").alias("latest_entered_ts"),
         F.count_distinct("order_id").alias("n_orders"),
@@ -59,15 +69,14 @@ def latest_entry(care_orders: DataFrame, cfg: ReportConfig = DEFAULT, visits: Da
     key, the cheapest aggregate (no distinct)."""
     orders = qualifying_orders(care_orders, cfg).select(*VISIT_KEYS, "entered_ts")
     if visits is not None:
-        orders = orders.join(visits.select(*VISIT_KEYS), VISIT_KEYS, "left_semi")
+        orders = reduce_to(orders, visits, cfg)
     return orders.groupBy(*VISIT_KEYS).agg(F.max("entered_ts").alias("latest_entered_ts"))
 
 
 def pair_qualifying(visits: DataFrame, care_orders: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Left join of visits to every qualifying order of the same admission
     and patient; a visit with none appears once with null order fields."""
-    orders = qualifying_orders(care_orders, cfg).select(*VISIT_KEYS, "order_id", "entered_ts")
-    orders = orders.join(visits.select(*VISIT_KEYS), VISIT_KEYS, "left_semi")
+    orders = reduce_to(qualifying_orders(care_orders, cfg).select(*VISIT_KEYS, "order_id", "entered_ts"), visits, cfg)
     return visits.join(orders, VISIT_KEYS, "left")
 
 
