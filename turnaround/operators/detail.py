@@ -90,14 +90,23 @@ def day_detail(t, run_date, cfg: ReportConfig = DEFAULT) -> DataFrame:
     return rows.select("report_name", "recipients", *shown_columns(cfg)).distinct()
 
 
-def range_detail(t, first_run, last_run, cfg: ReportConfig = DEFAULT) -> DataFrame:
+SHORT_RANGE_DAYS = 7
+
+
+def range_detail(t, first_run, last_run, cfg: ReportConfig = DEFAULT, reduce_orders: bool | None = None) -> DataFrame:
     """Detail rows of every run date in a range at once, with ``run_date``.
 
     The latest order is chosen over all orders, whatever their dates, and
-    duplicates are removed within each run date. Orders are aggregated
-    before the join (partial aggregation on the map side), which suits a
-    cohort as large as the order history.
+    duplicates are removed within each run date. For a short range the
+    orders are first reduced to the cohort's visits (broadcast keys, as for
+    one day); for a long range, whose cohort is as large as the order
+    history's visits, orders are aggregated before the join instead
+    (partial aggregation on the map side).
     """
+    from turnaround.operators.cohort import as_date
+
+    if reduce_orders is None:
+        reduce_orders = (as_date(last_run) - as_date(first_run)).days < SHORT_RANGE_DAYS
     c = range_cohort(t.visits, t.routes, first_run, last_run, cfg)
-    rows = _enriched(c, t, cfg, reduce_orders=False)
+    rows = _enriched(c, t, cfg, reduce_orders=reduce_orders)
     return rows.select("run_date", "report_name", "recipients", *shown_columns(cfg)).distinct()
