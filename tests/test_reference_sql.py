@@ -71,6 +71,7 @@ CASES = {
     "station_midnight_census": (visits.station_midnight_census, visits.STATION_MIDNIGHT_CENSUS_SQL),
     "length_of_stay_mismatch": (visits.length_of_stay_mismatch, visits.LENGTH_OF_STAY_MISMATCH_SQL),
     "repeat_discharge_patients": (analysis.repeat_discharge_patients, analysis.REPEAT_DISCHARGE_PATIENTS_SQL),
+    "turnaround_by_order_hour": (analysis.turnaround_by_order_hour, analysis.TURNAROUND_BY_ORDER_HOUR_SQL),
 }
 
 

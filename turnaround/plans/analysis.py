@@ -116,21 +116,22 @@ def cohort_counts_rollup(spark: SparkSession, data_dir: str, cfg: ReportConfig =
 
 # ---------------------------------------------------------------- distributions
 
-def nearest_rank_percentiles(values: DataFrame, by: str, value: str) -> DataFrame:
+def nearest_rank_percentiles(values: DataFrame, by, value: str) -> DataFrame:
     """Exact nearest-rank p50 and p90 per group, with count, min and max.
 
     Values are first counted per distinct value (partial aggregation), so a
     group's window holds its distinct values only. The rank test is integer
     arithmetic: v is the p-th percentile when at least p*n values are <= v.
     """
-    counts = values.groupBy(by, value).agg(F.count(F.lit(1)).alias("c"))
-    w = Window.partitionBy(by).orderBy(value)
+    by = [by] if isinstance(by, str) else list(by)
+    counts = values.groupBy(*by, value).agg(F.count(F.lit(1)).alias("c"))
+    w = Window.partitionBy(*by).orderBy(value)
     cum = counts.select(
-        by, value,
+        *by, value,
         F.sum("c").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("cum"),
-        F.sum("c").over(Window.partitionBy(by)).alias("n"),
+        F.sum("c").over(Window.partitionBy(*by)).alias("n"),
     )
-    return cum.groupBy(by).agg(
+    return cum.groupBy(*by).agg(
         F.first("n").alias("n_values"),
         F.min(F.when(F.col("cum") * 2 >= F.col("n"), F.col(value))).alias("p50_minutes"),
         F.min(F.when(F.col("cum") * 10 >= F.col("n") * 9, F.col(value))).alias("p90_minutes"),
@@ -139,6 +140,17 @@ def nearest_rank_percentiles(values: DataFrame, by: str, value: str) -> DataFram
     )
 
 
+def turnaround_by_order_hour(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Per report and hour of order entry over the period: how many cohort
+    discharges had their latest qualifying order entered in that hour, and
+    the exact nearest-rank median and 90th percentile of their minutes. It
+    shows when in the day discharge orders lead to quick discharges."""
+    c = cohort_minutes(spark, data_dir, cfg).where(F.col("minutes").isNotNull())
+    c = c.select("report_name", F.hour("latest_entered_ts").cast("int").alias("order_hour"), "minutes")
+    p = nearest_rank_percentiles(c, ["report_name", "order_hour"], "minutes")
+    return p.select("report_name", "order_hour", F.col("n_values").alias("n_discharges"), "p50_minutes", "p90_minutes")
+
+
 def turnaround_percentiles(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Exact median and 90th percentile of minutes per report over the period."""
     r = period_rows(spark, data_dir, cfg).where(F.col("order_to_discharge_minutes").isNotNull())
@@ -508,3 +520,32 @@ SELECT run_date, report_name, n_rows,
   avg_minutes AS avg_order_to_discharge_minutes
 FROM a
 """
+
+TURNAROUND_BY_ORDER_HOUR_SQL = """
+WITH c AS (
+  SELECT v.*, r.report_name FROM visits v JOIN routes r ON trim(v.station, ' ') = r.station
+  WHERE v.discharge_date IS NOT NULL AND v.visit_status IN ('2', '3') AND v.care_type = 'I'
+    AND starts_with(v.disposition, 'A')
+),
+l AS (
+  SELECT admission_id, patient_id, max(entered_ts) AS ts FROM care_orders
+  WHERE rtrim(substr(upper(order_name), 1, 19), ' ') = 'DISCHARGE PATIENT'
+    AND rtrim(upper(order_status), ' ') IN ('AUC1', 'AUC3', 'COMP', 'AUA2')
+  GROUP BY admission_id, patient_id
+),
+x AS (
+  SELECT c.report_name, l.ts, date_sub('minute', l.ts,
+    CASE WHEN regexp_full_match(c.discharge_time, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
+      THEN try_strptime(CAST(c.discharge_date AS VARCHAR) || ' ' || c.discharge_time, '%Y-%m-%d %H:%M:%S') END) AS m
+  FROM c JOIN l ON c.admission_id = l.admission_id AND c.patient_id = l.patient_id
+),
+v AS (
+  SELECT report_name, CAST(hour(ts) AS INTEGER) AS order_hour, m,
+    row_number() OVER (PARTITION BY report_name, hour(ts) ORDER BY m) AS rk,
+    count(*) OVER (PARTITION BY report_name, hour(ts)) AS n
+  FROM x WHERE m IS NOT NULL
+)
+SELECT report_name, order_hour, max(n) AS n_discharges,
+  min(m) FILTER (WHERE rk * 2 >= n) AS p50_minutes, min(m) FILTER (WHERE rk * 10 >= n * 9) AS p90_minutes
+FROM v GROUP BY report_name, order_hour
+"""
