@@ -77,7 +77,11 @@ def test_hourly_counts_do_not_double_count_after_restart(spark, scratch_dir):
     oracle.assert_same(so.read_hourly_orders(spark, out), con, so.STREAM_HOURLY_DISCHARGE_ORDERS_SQL)
 
 
-def test_visit_upsert_in_arrival_batches_equals_batch_merge(spark, scratch_dir):
+import pytest
+
+
+@pytest.mark.parametrize("compact_every", [0, 2])
+def test_visit_upsert_in_arrival_batches_equals_batch_merge(spark, scratch_dir, compact_every):
     data = oracle.data_dir("odd")
     parts = _split(spark, data, "visit_changes", os.path.join(scratch_dir, "parts"), 4, order="received_ts")
     src, out = os.path.join(scratch_dir, "src"), os.path.join(scratch_dir, "out")
@@ -85,7 +89,8 @@ def test_visit_upsert_in_arrival_batches_equals_batch_merge(spark, scratch_dir):
     for upto in (1, 3, 4):
         _stage(spark, parts, upto, src)
         stream = stream_source(spark, src, SCHEMAS["visit_changes"], max_files_per_trigger=1)
-        run_to_end(sv.start_visit_upsert(spark, stream, visits, f"{out}/visits", f"{out}/_checkpoint"))
+        run_to_end(sv.start_visit_upsert(spark, stream, visits, f"{out}/visits", f"{out}/_checkpoint",
+                                         compact_every=compact_every))
     got = sv.read_visit_table(spark, f"{out}/visits")
     con = oracle.duck(data)
     oracle.assert_same(got, con, feeds.MERGE_VISIT_CHANGES_SQL)

@@ -20,7 +20,7 @@ from turnaround.operators.render import report_bodies
 from turnaround.operators.routing import address
 from turnaround.plans.discharge import DEFAULT_FIRST_RUN, DEFAULT_LAST_RUN, OUTBOX_COLUMNS, read_outbox
 from turnaround.plans.feeds import VISIT_STATE_SCHEMA
-from turnaround.sources import versions
+from turnaround.sources import deltas
 from turnaround.sources.schemas import VISIT_CHANGES
 from turnaround.sources.sinks import day_range, replace_partitions
 from turnaround.sources.tables import tables
@@ -62,40 +62,59 @@ class _Tables:
         return getattr(self._base, name)
 
 
-def _state_before(spark: SparkSession, table: str, epoch: int, initial: DataFrame) -> tuple[DataFrame, bool]:
-    """State as of the end of batch ``epoch - 1``: the snapshot of the
-    highest committed version not above ``epoch`` (version n holds the state
-    after batch n - 1), or the initial visit table."""
-    done = [v for v in versions.committed_versions(spark, table) if v <= epoch]
-    if not done:
-        return ch.visit_state(initial), True
-    return spark.read.schema(VISIT_STATE_SCHEMA).parquet(versions.version_path(table, done[-1])), False
-
-
 def start_visit_upsert(
-    spark: SparkSession, changes: DataFrame, visits: DataFrame, table: str, checkpoint: str, on_merge=None, **trigger
+    spark: SparkSession, changes: DataFrame, visits: DataFrame, table: str, checkpoint: str, on_merge=None,
+    compact_every: int = 50, cfg: ReportConfig = DEFAULT, **trigger,
 ):
     """Merge each batch of first arrivals into the stored visit table.
 
-    Batch n reads the snapshot left by batch n - 1 and writes snapshot
-    n + 1, so replaying a batch after a stop rewrites the same snapshot from
-    the same input. ``on_merge(before, after, first, epoch)`` runs after
-    each merge (the daily outbox uses it)."""
+    The table is a base snapshot plus one delta folder per batch. Batch n
+    reads the stored rows of only the admissions it touches (from folders
+    older than n), merges its changes into them and writes those rows as
+    delta n, so its cost follows the batch, not the table; a replay after a
+    stop rewrites the same delta. Every ``compact_every`` batches the deltas
+    are folded into a new base. ``on_merge(before, after, first, batch,
+    epoch)`` runs after each merge with the touched admissions' rows before
+    and after it (the daily outbox uses it).
+    """
     firsts = first_arrival_stream(changes)
 
     def sink(batch: DataFrame, epoch: int) -> None:
-        before, first = _state_before(spark, table, epoch, visits)
+        first = not deltas.has_base(spark, table)
+        if first:
+            deltas.write_base(ch.visit_state(visits), table, 0)
+        rows = deltas.read_rows(spark, table, VISIT_STATE_SCHEMA, before=epoch)
+        batch = batch.persist()
+        touched = batch.select("admission_id")
+        before = deltas.current(deltas.rows_for(rows, touched, "admission_id", cfg.broadcast_max_rows), "admission_id")
         after = ch.merge_state(before, batch)
-        versions.write_version(after, table, epoch + 1)
+        deltas.write_delta(after, table, epoch)
         if on_merge is not None:
-            stored = spark.read.schema(VISIT_STATE_SCHEMA).parquet(versions.version_path(table, epoch + 1))
+            stored = spark.read.schema(VISIT_STATE_SCHEMA).parquet(deltas.delta_path(table, epoch))
             on_merge(before, stored, first, batch, epoch)
+        if compact_every and (epoch + 1) % compact_every == 0:
+            full = deltas.read_rows(spark, table, VISIT_STATE_SCHEMA, before=epoch + 1)
+            deltas.write_base(deltas.current(full, "admission_id"), table, epoch + 1)
+        batch.unpersist()
 
     return start(firsts.writeStream.foreachBatch(sink), checkpoint, **trigger)
 
 
+def current_visits(spark: SparkSession, table: str, discharge_dates: list | None = None) -> DataFrame:
+    """The current visits of the stored table; with ``discharge_dates``,
+    only visits now discharged on those days, found without merging the
+    whole table: rows dated on those days name the candidate admissions,
+    whose newest rows are then checked."""
+    rows = deltas.read_rows(spark, table, VISIT_STATE_SCHEMA)
+    if discharge_dates is None:
+        return ch.visible(deltas.current(rows, "admission_id"))
+    cands = rows.where(F.col("discharge_date").isin(list(discharge_dates))).select("admission_id")
+    cur = deltas.current(deltas.rows_for(rows, cands, "admission_id", DEFAULT.broadcast_max_rows), "admission_id")
+    return ch.visible(cur.where(F.col("discharge_date").isin(list(discharge_dates))))
+
+
 def read_visit_table(spark: SparkSession, table: str) -> DataFrame:
-    return ch.visible(versions.read_current(spark, table, VISIT_STATE_SCHEMA))
+    return current_visits(spark, table)
 
 
 def stream_visit_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None, source: str | None = None) -> DataFrame:
@@ -183,7 +202,10 @@ def start_daily_outbox(
             days = sorted(r.d for r in dates.collect())
         if not days:
             return
-        t = _Tables(base, ch.visible(after))
+        import datetime as _dt
+
+        discharged = [d - _dt.timedelta(days=1) for d in days]
+        t = _Tables(base, current_visits(spark, f"{out_dir}/visits", discharged))
         outbox = outbox_for_days(t, days, cfg)
         replace_partitions(outbox, f"{out_dir}/outbox", "run_date", days)
 
