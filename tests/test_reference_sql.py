@@ -72,6 +72,17 @@ CASES = {
     "length_of_stay_mismatch": (visits.length_of_stay_mismatch, visits.LENGTH_OF_STAY_MISMATCH_SQL),
     "repeat_discharge_patients": (analysis.repeat_discharge_patients, analysis.REPEAT_DISCHARGE_PATIENTS_SQL),
     "turnaround_by_order_hour": (analysis.turnaround_by_order_hour, analysis.TURNAROUND_BY_ORDER_HOUR_SQL),
+    "rank_discharge_orders": (discharge.rank_discharge_orders, discharge.RANK_DISCHARGE_ORDERS_SQL),
+    "estimated_order_to_discharge_minutes": (
+        discharge.estimated_order_to_discharge_minutes, discharge.ESTIMATED_ORDER_TO_DISCHARGE_MINUTES_SQL),
+    "report_table_export": (discharge.report_table_export, discharge.REPORT_TABLE_EXPORT_SQL),
+    "column_widths": (discharge.column_widths_job, discharge.COLUMN_WIDTHS_SQL),
+    "html_detail_rows": (discharge.html_detail_rows, discharge.HTML_DETAIL_ROWS_SQL),
+    "html_report_bodies": (discharge.html_report_bodies, discharge.HTML_REPORT_BODIES_SQL),
+    "discharge_outbox": (discharge.discharge_outbox, discharge.DISCHARGE_OUTBOX_SQL),
+    "daily_report_run": (discharge.daily_report_run, discharge.DISCHARGE_OUTBOX_SQL),
+    "outbox_preview": (discharge.outbox_preview, discharge.OUTBOX_PREVIEW_SQL),
+    "stream_daily_outbox": (stream_visits.stream_daily_outbox, stream_visits.STREAM_DAILY_OUTBOX_SQL),
 }
 
 

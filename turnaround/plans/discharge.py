@@ -520,3 +520,138 @@ SELECT l.admission_id,
       THEN try_strptime(CAST(v.discharge_date AS VARCHAR) || ' ' || v.discharge_time, '%Y-%m-%d %H:%M:%S') END) AS minutes
 FROM ({LATEST_DISCHARGE_ORDER_SQL}) l JOIN visits v ON v.admission_id = l.admission_id
 """
+
+RANK_DISCHARGE_ORDERS_SQL = f"""
+WITH p AS (
+  SELECT DISTINCT c.admission_id, o.order_id, o.entered_ts, v.discharge_date, v.discharge_time
+  FROM ({DISCHARGE_COHORT_SQL}) c
+  JOIN visits v ON v.admission_id = c.admission_id
+  JOIN ({QUALIFYING_ORDERS_SQL}) o ON c.admission_id = o.admission_id AND c.patient_id = o.patient_id
+)
+SELECT admission_id, order_id, entered_ts,
+  date_sub('minute', entered_ts,
+    CASE WHEN regexp_full_match(discharge_time, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
+      THEN try_strptime(CAST(discharge_date AS VARCHAR) || ' ' || discharge_time, '%Y-%m-%d %H:%M:%S') END) AS gap_minutes,
+  CAST(row_number() OVER (PARTITION BY admission_id ORDER BY entered_ts DESC NULLS LAST, order_id) AS INTEGER) AS rn
+FROM p
+"""
+
+# Calendar estimate: field-by-field difference with borrows, 30-day months
+# and 365-day years.
+ESTIMATED_ORDER_TO_DISCHARGE_MINUTES_SQL = f"""
+WITH b AS (
+  SELECT l.admission_id, l.latest_entered_ts AS s,
+    CASE WHEN regexp_full_match(v.discharge_time, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
+      THEN try_strptime(CAST(v.discharge_date AS VARCHAR) || ' ' || v.discharge_time, '%Y-%m-%d %H:%M:%S') END AS e
+  FROM ({LATEST_DISCHARGE_ORDER_SQL}) l JOIN visits v ON v.admission_id = l.admission_id
+),
+f AS (SELECT *, CASE WHEN e >= s THEN 1 ELSE -1 END AS sg, least(s, e) AS a, greatest(s, e) AS z FROM b),
+g AS (
+  SELECT *,
+    (hour(z) * 3600 + minute(z) * 60) * 1000000 + microsecond(z) - ((hour(a) * 3600 + minute(a) * 60) * 1000000 + microsecond(a)) AS us0,
+    day(z) - day(a) AS d0, month(z) - month(a) AS m0, year(z) - year(a) AS y0
+  FROM f
+),
+h AS (SELECT *, CASE WHEN us0 < 0 THEN us0 + 86400000000 ELSE us0 END AS us1, CASE WHEN us0 < 0 THEN d0 - 1 ELSE d0 END AS d1 FROM g),
+i AS (SELECT *, CASE WHEN d1 < 0 THEN d1 + day(last_day(a)) ELSE d1 END AS d2, CASE WHEN d1 < 0 THEN m0 - 1 ELSE m0 END AS m1 FROM h),
+j AS (SELECT *, CASE WHEN m1 < 0 THEN m1 + 12 ELSE m1 END AS m2, CASE WHEN m1 < 0 THEN y0 - 1 ELSE y0 END AS y1 FROM i)
+SELECT admission_id, date_sub('minute', s, e) AS exact_minutes,
+  CASE WHEN s IS NULL OR e IS NULL THEN NULL
+       ELSE CAST(sg * ((365 * y1 + 30 * m2 + d2) * 1440 + us1 // 60000000) AS BIGINT) END AS estimated_minutes
+FROM j
+"""
+
+# White space as Python's str.strip() sees it.
+_WS = r"[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+
+def _strip(col: str) -> str:
+    return f"regexp_replace(CAST({col} AS VARCHAR), '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+REPORT_TABLE_EXPORT_SQL = (
+    "SELECT report_name, "
+    + ", ".join(f"{_strip(c)} AS {c}" for c in DETAIL_COLUMNS)
+    + f" FROM ({ROUTED_DETAIL_SQL})"
+)
+
+COLUMN_WIDTHS_SQL = (
+    "WITH x AS (" + REPORT_TABLE_EXPORT_SQL + "), w AS (SELECT report_name, "
+    + ", ".join(f"greatest(coalesce(max(length({c})), 0), {len(c) + 3}) + 3 AS {c}" for c in DETAIL_COLUMNS)
+    + " FROM x GROUP BY report_name) "
+    + " UNION ALL ".join(f"SELECT report_name, '{c}' AS column_name, CAST({c} AS INTEGER) AS width FROM w" for c in DETAIL_COLUMNS)
+)
+
+
+def _cell(col: str) -> str:
+    text = f"CAST({col} AS VARCHAR)"
+    if col in ("order_time", "discharge_time"):
+        text = f"substr(replace({col}, '.', ':'), 1, 5)"
+    return f"coalesce(replace(replace(replace({text}, '&', '&amp;'), '<', '&lt;'), '>', '&gt;'), 'None')"
+
+
+HTML_DETAIL_ROWS_SQL = (
+    "SELECT position, list_value(" + ", ".join(_cell(c) for c in DETAIL_COLUMNS) + ") AS cells, "
+    + "'<tr>' || " + " || ".join(f"'<td>' || {_cell(c)} || '</td>'" for c in DETAIL_COLUMNS) + " || '</tr>' AS html "
+    + f"FROM ({SORTED_DISCHARGE_DETAIL_SQL})"
+)
+
+
+def bodies_sql(detail_sql: str, keys: tuple[str, ...] = ("report_name",)) -> str:
+    """Reference SQL of the report bodies over any routed detail statement,
+    grouped by ``keys`` (the report, or the run date and the report)."""
+    from turnaround.operators.render import STYLE, header_html
+
+    head = (STYLE + '<table class="report">' + header_html(DEFAULT)).replace("'", "''")
+    row = "'<tr>' || " + " || ".join(f"'<td>' || {_cell(c)} || '</td>'" for c in DETAIL_COLUMNS) + " || '</tr>'"
+    order = ", ".join(f"{c} ASC NULLS LAST" for c in (
+        "discharge_time", "station", "bed", "service", "patient_id", "first_name", "last_name", "attending",
+        "order_date", "order_time", "discharge_date", "order_to_discharge_minutes", "length_of_stay"))
+    k = ", ".join(keys)
+    hhmm = lambda x: (f"lpad(CAST(CAST(floor(({x} % 86400) / 3600) AS BIGINT) AS VARCHAR), 2, '0') || ':' || "
+                      f"lpad(CAST(CAST(floor(({x} % 3600) / 60) AS BIGINT) AS VARCHAR), 2, '0')")
+    return f"""
+WITH d AS ({detail_sql}),
+s AS (
+  SELECT *, {row} AS row_html,
+    CAST(epoch(try_strptime(order_date || ' ' || replace(order_time, '.', ':'), '%Y-%m-%d %H:%M:%S')) AS BIGINT) AS os,
+    CASE WHEN regexp_full_match(discharge_time, '([01][0-9]|2[0-3])\\.[0-5][0-9]\\.[0-5][0-9]')
+      THEN CAST(epoch(try_strptime(discharge_date || ' ' || replace(discharge_time, '.', ':'), '%Y-%m-%d %H:%M:%S')) AS BIGINT) END AS ds
+  FROM d
+),
+a AS (
+  SELECT {k}, recipients, count(*) AS n_rows,
+    CASE WHEN count(os) > 0 THEN floor(CAST(sum(os) AS DOUBLE) / count(os)) END AS om,
+    CASE WHEN count(ds) > 0 THEN floor(CAST(sum(ds) AS DOUBLE) / count(ds)) END AS dm,
+    string_agg(row_html, '' ORDER BY {order}) AS rows_html
+  FROM s GROUP BY {k}, recipients
+),
+b AS (
+  SELECT *, 'Average Order Time: ' || {hhmm("om")} AS order_line,
+    'Average Discharge Time: ' || {hhmm("dm")} AS discharge_line
+  FROM a
+)
+SELECT {k}, recipients, n_rows, order_line, discharge_line,
+  replace(replace('{head}' || rows_html || '</table><br>' || coalesce('<br>' || order_line, '')
+    || coalesce('<br>' || discharge_line, ''), chr(13), ''), chr(10), '') AS body
+FROM b
+"""
+
+
+REPORT_BODIES_SQL = bodies_sql(ROUTED_DETAIL_SQL)
+
+HTML_REPORT_BODIES_SQL = f"SELECT report_name, n_rows, order_line, discharge_line, body FROM ({REPORT_BODIES_SQL})"
+
+DISCHARGE_OUTBOX_SQL = f"""
+SELECT DATE '2026-04-02' AS run_date, report_name, 'Discharge Reports <reports@example.org>' AS sender,
+  'discharge-audit@example.org;' || recipients AS recipients, report_name || ' - 2026-04-02' AS subject,
+  body, 'text/html;charset=utf-8' AS content_type
+FROM ({REPORT_BODIES_SQL})
+"""
+
+OUTBOX_PREVIEW_SQL = f"""
+SELECT run_date, report_name, sender, 'preview@example.org' AS recipients, subject,
+  'This report would go to: ' || recipients || '.<br><br>' || body AS body, content_type
+FROM ({DISCHARGE_OUTBOX_SQL})
+WHERE NOT contains(subject, '2 West') AND NOT contains(subject, '6 South')
+"""

@@ -232,3 +232,20 @@ SELECT CAST(received_ts AS DATE) AS received_date, count(*) AS n_changes,
   count(*) FILTER (WHERE received_ts - change_ts > INTERVAL 24 HOUR) AS n_late
 FROM c GROUP BY 1
 """
+
+def _daily_outbox_sql() -> str:
+    from turnaround.plans.analysis import BACKFILL_ROUTED_SQL
+    from turnaround.plans.discharge import bodies_sql
+    from turnaround.plans.feeds import MERGE_VISIT_CHANGES_SQL
+
+    merged_detail = BACKFILL_ROUTED_SQL.replace("FROM visits v", f"FROM ({MERGE_VISIT_CHANGES_SQL}) v")
+    return f"""
+SELECT run_date, report_name, 'Discharge Reports <reports@example.org>' AS sender,
+  'discharge-audit@example.org;' || recipients AS recipients, report_name || ' - ' || CAST(run_date AS VARCHAR) AS subject,
+  body, 'text/html;charset=utf-8' AS content_type
+FROM ({bodies_sql(merged_detail, ("run_date", "report_name"))})
+"""
+
+
+# Every run date's outbox computed on the visits after the whole change feed.
+STREAM_DAILY_OUTBOX_SQL = _daily_outbox_sql()
