@@ -172,16 +172,19 @@ def discharge_summary(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_D
 
 
 def avg_order_time_per_report(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DATE, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Per report: mean discharge-order timestamp of the day's detail rows as ``HH:mm``."""
     a = report_averages(day_detail(tables(spark, data_dir), run_date, cfg))
     return a.select("report_name", "n_orders", "avg_order_time")
 
 
 def avg_discharge_time_per_report(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DATE, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Per report: mean discharge timestamp of the day's detail rows as ``HH:mm``."""
     a = report_averages(day_detail(tables(spark, data_dir), run_date, cfg))
     return a.select("report_name", "n_discharges", "avg_discharge_time")
 
 
 def avg_turnaround_per_report(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DATE, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Per report: mean order-to-discharge minutes of the day's detail rows."""
     a = report_averages(day_detail(tables(spark, data_dir), run_date, cfg))
     return a.select("report_name", "n_measured", F.col("avg_order_to_discharge_minutes").alias("avg_minutes"))
 
