@@ -102,3 +102,19 @@ def test_positions_are_dense_and_follow_the_order(spark, rows):
     assert [p for p, _, _ in got] == list(range(1, len(rows) + 1))
     key = lambda r: (r[0] is None, r[0] if r[0] is not None else 0, r[1])
     assert [(k, s) for _, k, s in got] == sorted(rows, key=key)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from([1, 2, 3]), st.one_of(st.none(), st.integers(0, 4)), st.integers(0, 9)),
+                min_size=1, max_size=80))
+def test_positions_within_a_key_restart_per_key(spark, rows):
+    # key 1 is made hot: most rows share it
+    rows = rows + [(1, i % 3, 100 + i) for i in range(30)]
+    df = spark.createDataFrame(rows, "k int, t int, id int").repartition(4)
+    order = [F.col("t").desc_nulls_last(), F.col("id").asc_nulls_last()]
+    got = {(r.k, r.t, r.id, r.rn) for r in with_position(df, order, name="rn", within="k").collect()}
+    want = set()
+    for k in {r[0] for r in rows}:
+        grp = sorted((r for r in rows if r[0] == k), key=lambda r: (r[1] is None, -(r[1] or 0), r[2]))
+        want |= {(r[0], r[1], r[2], i + 1) for i, r in enumerate(grp)}
+    assert got == want

@@ -82,6 +82,12 @@ def pair_qualifying(visits: DataFrame, care_orders: DataFrame, cfg: ReportConfig
 
 def rank_latest_first(df: DataFrame, key: str = "admission_id", ts: str = "entered_ts") -> DataFrame:
     """Number each key's rows 1, 2, ... from the latest entry time to the
-    earliest, null times last (``rn``); ties by ``order_id``."""
-    w = Window.partitionBy(key).orderBy(F.col(ts).desc_nulls_last(), F.col("order_id").asc_nulls_last())
-    return df.withColumn("rn", F.row_number().over(w))
+    earliest, null times last (``rn``); ties by ``order_id``.
+
+    The numbering is spread over range partitions, so an admission holding a
+    large share of all orders is split over several tasks rather than
+    sorted in one."""
+    from turnaround.operators.positions import with_position
+
+    order = [F.col(ts).desc_nulls_last(), F.col("order_id").asc_nulls_last()]
+    return with_position(df, order, name="rn", within=key)
