@@ -8,9 +8,10 @@ arrival time; changes may arrive late and out of order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from turnaround.operators.positions import with_position
 from turnaround.functions.clock import epoch_micros, truncating_div
 from turnaround.sources.schemas import VISIT_BODY_COLUMNS, VISIT_CHANGES
 
@@ -79,16 +80,26 @@ def visible(state: DataFrame) -> DataFrame:
 
 
 def version_history(changes: DataFrame) -> DataFrame:
-    """One row per change with its version number and validity interval;
-    the partition per admission holds only that admission's changes."""
-    w = Window.partitionBy("admission_id").orderBy("change_ts", "change_id")
-    nxt = F.lead("change_ts").over(w)
-    return changes.select(
-        "admission_id", "change_id", "op",
-        F.row_number().over(w).cast("int").alias("version"),
+    """One row per change with its version number and validity interval.
+
+    Versions are positions within the admission over range partitions, so an
+    admission with very many changes spans several tasks; each version's end
+    is the next version's start, found by a join on (admission, version)
+    whose keys spread a hot admission as well."""
+    order = [F.col("change_ts").asc_nulls_last(), F.col("change_id").asc_nulls_last()]
+    v = with_position(changes.select("admission_id", "change_id", "op", "change_ts"), order, "version", "admission_id")
+    nxt = v.select(
+        F.col("admission_id").alias("_next_admission"),
+        (F.col("version") - 1).alias("_prev_version"),
+        F.col("change_ts").alias("valid_to"),
+    )
+    cond = v["admission_id"].eqNullSafe(nxt["_next_admission"]) & (v["version"] == nxt["_prev_version"])
+    j = v.join(nxt, cond, "left")
+    return j.select(
+        "admission_id", "change_id", "op", "version",
         F.col("change_ts").alias("valid_from"),
-        nxt.alias("valid_to"),
-        (nxt.isNull() & (F.col("op") != "D")).alias("is_current"),
+        "valid_to",
+        (F.col("_prev_version").isNull() & (F.col("op") != "D")).alias("is_current"),
     )
 
 

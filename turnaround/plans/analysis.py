@@ -270,8 +270,11 @@ def next_admissions(index: DataFrame, visits: DataFrame, horizon_days: int) -> D
         F.col("discharge_date").alias("day"), F.lit(0).alias("kind"), F.col("admission_id").alias("id"),
         F.lit(None).cast(cand.schema["cand"].dataType).alias("cand"),
     )
-    w = Window.partitionBy("patient_id", "b").orderBy("day", "kind", "id").rowsBetween(0, Window.unboundedFollowing)
-    found = idx.unionByName(cand).withColumn("first", F.first("cand", ignorenulls=True).over(w)).where(F.col("kind") == 0)
+    # Scanning in descending order, the candidate nearest at or after a row is
+    # the last one seen so far: a running frame, linear in the partition size.
+    desc = [F.col(c).desc() for c in ("day", "kind", "id")] + [F.col("cand.ncday").desc_nulls_first(), F.col("cand.ncid").desc_nulls_first()]
+    w = Window.partitionBy("patient_id", "b").orderBy(*desc).rowsBetween(Window.unboundedPreceding, 0)
+    found = idx.unionByName(cand).withColumn("first", F.last("cand", ignorenulls=True).over(w)).where(F.col("kind") == 0)
     own = F.col("first.cid") == F.col("id")
     rid = F.when(own, F.col("first.ncid")).otherwise(F.col("first.cid"))
     rday = F.when(own, F.col("first.ncday")).otherwise(F.col("first.cday"))
