@@ -9,7 +9,7 @@ import shutil
 from pyspark.sql import functions as F
 
 import oracle
-from turnaround.plans import discharge
+from turnaround.plans import discharge, feeds
 
 
 def _rows(df):
@@ -102,3 +102,28 @@ def test_hot_admission_with_a_third_of_orders(spark, scratch_dir):
     con = oracle.duck(data)
     oracle.assert_same(discharge.discharge_detail(spark, data), con, discharge.DISCHARGE_DETAIL_SQL)
     oracle.assert_same(discharge.latest_discharge_order(spark, data), con, discharge.LATEST_DISCHARGE_ORDER_SQL)
+
+
+def test_hot_admission_with_a_third_of_changes(spark, scratch_dir):
+    src = oracle.data_dir("sf0.001")
+    data = os.path.join(scratch_dir, "data")
+    _copy(src, data, skip=("visit_changes",))
+    ch = spark.read.parquet(os.path.join(src, "visit_changes.parquet"))
+    n = ch.count()
+    base = ch.orderBy("change_id").first()
+    # made-up changes: one admission receives half as many extra changes as
+    # the feed has, some redelivered and some sharing a change time
+    extra = (
+        spark.range(n // 2)
+        .select(
+            (F.lit(9_000_000_000_000) + (F.col("id") % (n // 3 + 1))).alias("change_id"),
+            F.lit(base.admission_id).alias("admission_id"),
+            F.when(F.col("id") % 97 == 0, "D").otherwise("U").alias("op"),
+            (F.lit(base.change_ts) + F.make_dt_interval(F.lit(0), F.lit(0), (F.col("id") % 400).cast("int"))).alias("change_ts"),
+            (F.lit(base.received_ts) + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.col("id").cast("decimal(18,6)"))).alias("received_ts"),
+            *[F.lit(base[c]).alias(c) for c in ch.columns[5:]],
+        )
+    )
+    ch.unionByName(extra).write.parquet(os.path.join(data, "visit_changes.parquet"))
+    con = oracle.duck(data)
+    oracle.assert_same(feeds.visit_version_history(spark, data), con, feeds.VISIT_VERSION_HISTORY_SQL)
