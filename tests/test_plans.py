@@ -12,13 +12,22 @@ def _plan(df):
 
 def test_detail_pushes_day_filter_and_stays_in_jvm(spark):
     data = oracle.data_dir("sf0.001")
-    plan = _plan(discharge.discharge_detail(spark, data))
-    scan = next(line for line in plan.split("\n") if line.startswith("PushedFilters") and "EqualTo(discharge_date,2026-04-01)" in line)
+    cohort_plan = _plan(discharge.discharge_cohort(spark, data))
+    scan = next(line for line in cohort_plan.split("\n") if line.startswith("PushedFilters") and "EqualTo(discharge_date,2026-04-01)" in line)
     assert "StringStartsWith(disposition,A)" in scan and "In(visit_status, [2,3])" in scan
+    plan = _plan(discharge.discharge_detail(spark, data))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan
 
 
+def test_detail_reads_the_visit_table_once(spark):
+    # the day's cohort is stored once; the order reduction and the detail
+    # rows read the stored copy, not the visit table
+    data = oracle.data_dir("sf0.001")
+    plan = _plan(discharge.discharge_detail(spark, data))
+    assert "visits.parquet" not in plan
+
+
 def test_detail_reads_only_needed_order_columns(spark):
     data = oracle.data_dir("sf0.001")
     plan = _plan(discharge.discharge_detail(spark, data))

@@ -21,6 +21,7 @@ from turnaround.functions.clock import (
 )
 from turnaround.functions.text import trim_blanks
 from turnaround.operators.cohort import day_cohort, range_cohort
+from turnaround.operators.common import cut_lineage
 from turnaround.operators.enrich import with_patient_doctor
 from turnaround.operators.orders import latest_entry
 
@@ -77,6 +78,11 @@ def shown_columns(cfg: ReportConfig = DEFAULT) -> list[Column]:
 
 
 def _enriched(cohort: DataFrame, t, cfg: ReportConfig, reduce_orders: bool) -> DataFrame:
+    if reduce_orders:
+        # A short range's cohort is small: stored once, it feeds the size
+        # check, the broadcast keys and the detail rows without scanning
+        # the visit table again for each.
+        cohort = cut_lineage(cohort)
     latest = latest_entry(t.care_orders, cfg, visits=cohort if reduce_orders else None)
     rows = cohort.join(latest, ["admission_id", "patient_id"], "left")
     return with_patient_doctor(rows, t.patients, t.doctors)
