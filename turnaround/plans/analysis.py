@@ -15,6 +15,7 @@ from turnaround.config import DEFAULT, ReportConfig
 from turnaround.functions.clock import combine_date_time, day_number, epoch_seconds
 from turnaround.functions.text import trim_blanks
 from turnaround.operators.cohort import cohort
+from turnaround.operators.common import cut_lineage
 from turnaround.operators.detail import discharge_timestamp
 from turnaround.operators.orders import latest_entry, latest_qualifying
 from turnaround.functions.clock import elapsed_minutes
@@ -292,7 +293,14 @@ def readmissions_within_30_days(spark: SparkSession, data_dir: str, horizon_days
     index = cohort(t.visits, t.routes, cfg).where(F.col("patient_id").isNotNull()).select(
         "admission_id", "patient_id", "report_name", "discharge_date"
     )
-    nxt = next_admissions(index, t.visits, horizon_days)
+    # The index is stored once; when its patients are within the broadcast
+    # bound, only their visits enter the window's shuffle.
+    index = cut_lineage(index)
+    patients = index.select("patient_id").distinct()
+    candidates = t.visits
+    if patients.limit(cfg.broadcast_max_rows + 1).count() <= cfg.broadcast_max_rows:
+        candidates = t.visits.join(F.broadcast(patients), "patient_id", "left_semi")
+    nxt = next_admissions(index, candidates, horizon_days)
     return index.join(nxt, "admission_id", "left").select(
         "admission_id", "patient_id", "report_name", "discharge_date", "readmission_id", "days_to_readmission"
     )
