@@ -92,8 +92,8 @@ def test_order_ingest_rerun_adds_nothing(spark, scratch_dir):
     first = feeds.ingest_care_orders(spark, data, out).count()
     second = feeds.ingest_care_orders(spark, data, out).count()
     assert first == second
-    quarantine = spark.read.parquet(f"{out}/quarantine")
-    assert quarantine.count() == quarantine.select("order_id").distinct().count()
+    quarantine = feeds.read_orders(spark, out, valid=False)
+    assert 0 < quarantine.count() == quarantine.select("order_id").distinct().count()
     assert set(r.reason for r in quarantine.select("reason").distinct().collect()) <= {
         "null_entered_ts", "null_order_name", "null_order_status"
     }
@@ -103,7 +103,7 @@ def test_visit_ingest_sets_invalid_rows_aside(spark, scratch_dir):
     data = oracle.data_dir("odd")
     out = os.path.join(scratch_dir, "visits")
     valid = feeds.ingest_visits(spark, data, out).count()
-    bad = spark.read.parquet(f"{out}/quarantine").count()
+    bad = feeds.read_checked(spark, out, SCHEMAS["visits"], valid=False).count()
     assert valid + bad == spark.read.parquet(os.path.join(data, "visits.parquet")).count()
 
 

@@ -36,8 +36,6 @@ class ReportConfig:
     null_text: str = "None"
     # minutes: "exact" elapsed minutes, or "estimated" 30-day-month calendar minutes
     minutes: str = "exact"
-    # upper bound on the rows of a table that may be broadcast to every task
-    broadcast_max_rows: int = 500_000
     header_titles: tuple[str, ...] = field(
         default=(
             "Station", "Bed", "Service", "MRN", "First Name", "Last Name", "Attending",

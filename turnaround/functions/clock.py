@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from turnaround.functions.text import col_of
 
 # A time of day in the form HH:mm:ss from 00:00:00 through 23:59:59.
-CLOCK_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+CLOCK_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 _MICROS_PER_SECOND = 1_000_000
 _MICROS_PER_MINUTE = 60 * _MICROS_PER_SECOND
@@ -88,10 +88,9 @@ def elapsed_minutes(start, end) -> Column:
 
 
 def truncating_div(numerator, denominator: int) -> Column:
-    """Integral division truncated toward zero (the remainder takes the
-    numerator's sign, so subtracting it leaves an exact multiple)."""
+    """Integral division truncated toward zero."""
     n = col_of(numerator).cast("long")
-    return ((n - n % denominator) / denominator).cast("long")
+    return F.call_function("div", n, F.lit(denominator))
 
 
 def estimated_minutes(start, end) -> Column:
@@ -143,12 +142,11 @@ def mean_clock(seconds) -> Column:
     """Aggregate: ``HH:mm`` of the mean of epoch seconds (null when none).
 
     Sums whole seconds as integers (a sum of epoch microseconds would
-    overflow) and floors the mean, which cuts the seconds.
+    overflow) and cuts the fraction of the mean.
     """
     s = col_of(seconds).cast("long")
     n = F.count(s)
-    mean = F.floor(F.sum(s).cast("decimal(38,0)") / F.nullif(n, F.lit(0)))
-    return hhmm_of_seconds(mean)
+    return hhmm_of_seconds(F.call_function("div", F.sum(s), F.nullif(n, F.lit(0))))
 
 
 def twelve_hour_text(ts) -> Column:

@@ -61,17 +61,26 @@ def change_events(changes: DataFrame) -> DataFrame:
     )
 
 
+def _latest_events(state: DataFrame, changes: DataFrame) -> DataFrame:
+    """Per admission the latest event by (time, kind, change number); of equal
+    ones that of the state (``_known``). The ``max_by`` aggregates partially
+    before the shuffle, so an admission with very many changes is no hot spot."""
+    events = state.withColumn("_known", F.lit(True)).unionByName(change_events(changes).withColumn("_known", F.lit(False)))
+    order = F.struct("_event_ts", "_event_kind", F.coalesce("_event_change", F.lit(-(2**62))), "_known")
+    row = F.struct(*[F.col(c) for c in (*VISIT_COLUMNS, *STATE_EXTRA, "_known")])
+    return events.groupBy("admission_id").agg(F.max_by(row, order).alias("r")).select("r.*")
+
+
 def merge_state(state: DataFrame, changes: DataFrame) -> DataFrame:
-    """Apply de-duplicated changes to a state: per admission the latest event
-    by (time, kind, change number) wins. Commutative and idempotent, so
-    arrival order does not matter and re-applying changes changes nothing.
-    The per-admission ``max_by`` aggregates partially before the shuffle."""
-    events = state.unionByName(change_events(changes))
-    cols = VISIT_COLUMNS + STATE_EXTRA
-    order = F.struct("_event_ts", "_event_kind", F.coalesce("_event_change", F.lit(-(2**62))))
-    row = F.struct(*[F.col(c) for c in cols])
-    merged = events.groupBy("admission_id").agg(F.max_by(row, order).alias("r"))
-    return merged.select(*[F.col("r")[c].alias(c) for c in cols])
+    """Apply changes to a state. Commutative and idempotent, so neither the
+    order of arrival nor repeated changes matter."""
+    return _latest_events(state, changes).drop("_known")
+
+
+def changed_rows(state: DataFrame, changes: DataFrame) -> DataFrame:
+    """The rows of :func:`merge_state` that differ from those of the state:
+    none for changes that it knows or that are older than what it holds."""
+    return _latest_events(state, changes).where(~F.col("_known")).drop("_known")
 
 
 def visible(state: DataFrame) -> DataFrame:

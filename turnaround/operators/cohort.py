@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from turnaround.config import DEFAULT, ReportConfig
 from turnaround.functions.predicates import starts_with_exact
 from turnaround.functions.text import trim_blanks
-from turnaround.operators.common import bounded_broadcast
 
 
 def as_date(value) -> dt.date:
@@ -67,17 +66,11 @@ def validate_routes(routes: DataFrame) -> None:
         raise ValueError(f"routes: reports with several recipient lists: {[r.report_name for r in bad]}")
 
 
-def routing_table(routes: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    """Routes prepared for joining: the station map is small and fixed by
-    hand, and is broadcast only after its size is checked."""
-    return bounded_broadcast(routes.select("station", "report_name", "recipients"), cfg.broadcast_max_rows)
-
-
-def routed(visits: DataFrame, routes: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
+def routed(visits: DataFrame, routes: DataFrame) -> DataFrame:
     """Visits whose trimmed station is in ``routes``; the station column is
     replaced by its trimmed form and the report name and recipients added."""
     v = visits.withColumn("station", trim_blanks("station"))
-    return v.join(routing_table(routes, cfg), "station", "inner")
+    return v.join(routes.select("station", "report_name", "recipients"), "station", "inner")
 
 
 def cohort(visits: DataFrame, routes: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
@@ -85,7 +78,7 @@ def cohort(visits: DataFrame, routes: DataFrame, cfg: ReportConfig = DEFAULT) ->
     discharge day; callers add the day filter (before this call, so that it
     reaches the scan)."""
     v = visits.where(F.col("discharge_date").isNotNull() & qualifying_codes_test(cfg) & alive_test(cfg))
-    return routed(v, routes, cfg)
+    return routed(v, routes)
 
 
 def day_cohort(visits: DataFrame, routes: DataFrame, run_date, cfg: ReportConfig = DEFAULT) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Small shared steps: size-checked broadcast and shared folders."""
+"""Small shared steps: the shared folder, and tables stored between two steps."""
 
 from __future__ import annotations
 
@@ -9,44 +9,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only after counting it: at most ``max_rows`` rows are
-    shipped to every task. A larger table is returned as is and joined by
-    shuffle (or broadcast later by adaptive execution, which measures it)."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+def hadoop_path(spark: SparkSession, path: str):
+    """A path and the file system that holds it, whichever Spark reaches."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def shared_root(spark: SparkSession) -> str:
     """Folder for tables and state this library writes when the caller names
     none: the cluster's checkpoint folder (``spark.checkpoint.dir``), else
-    the SQL warehouse folder."""
+    the SQL warehouse folder. On a cluster a warehouse on the driver's own
+    disk is refused, since executors would each write to theirs."""
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        base = jdir.get() if jdir.isDefined() else None
+        given = spark.sparkContext._jsc.sc().getCheckpointDir()
+        base = given.get() if given.isDefined() else None
     if not base:
-        base = spark.conf.get("spark.sql.warehouse.dir")
+        base, master = spark.conf.get("spark.sql.warehouse.dir"), spark.sparkContext.master
+        alone = master == "local" or master.startswith("local[")
+        if not alone and hadoop_path(spark, base)[1].getScheme() == "file":
+            raise ValueError(f"{base} is local to one machine: set spark.checkpoint.dir to a folder that all executors share")
     return f"{base.rstrip('/')}/turnaround"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` usable: keep the cluster's checkpoint
-    folder when it is set, else use one under the shared root."""
-    sc = spark.sparkContext
-    if sc._jsc.sc().getCheckpointDir().isDefined():
-        return
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-    sc.setCheckpointDir(conf_dir or f"{shared_root(spark)}/_checkpoints")
-
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the checkpoint folder (reliable, survives lost
-    executors) and continue from the stored copy."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def stable_folder(spark: SparkSession, job: str, key: str) -> str:
     """Default output folder of a job for one input folder: re-running the
     job on the same input finds and replaces its own earlier output."""
@@ -57,3 +42,30 @@ def stable_folder(spark: SparkSession, job: str, key: str) -> str:
 def fresh_folder(spark: SparkSession, job: str) -> str:
     """A new, empty folder for one run of a job (streams start from scratch)."""
     return f"{shared_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once as Parquet in the shared folder and go on from the
+    files, so that neither a later step nor a lost executor repeats its work,
+    and Spark knows its size when it picks a join. The files go when the
+    session's JVM ends."""
+    spark = df.sparkSession
+    path = fresh_folder(spark, job)
+    df.write.parquet(path)
+    at, files = hadoop_path(spark, path)
+    files.deleteOnExit(at)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def join_spread(left: DataFrame, right: DataFrame, key: list[str], share: int = 1000) -> DataFrame:
+    """Inner join on ``key`` where a few keys may hold most rows of ``left``, a
+    stored table; ``right`` has one row per key.
+
+    Fewer than ``share`` keys can each hold over 1/``share`` of the rows. Their
+    rows of ``right`` are broadcast, so theirs of ``left`` stay where they are;
+    all other keys are small and meet in an ordinary join."""
+    most = left.count() // share + 1
+    often = stored(left.groupBy(*key).count().filter(F.col("count") > most).select(*key), "common-keys")
+    hot = right.join(F.broadcast(often), key, "left_semi")
+    cold = left.join(F.broadcast(often), key, "left_anti").join(right, key)
+    return left.join(F.broadcast(hot), key).unionByName(cold)

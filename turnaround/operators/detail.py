@@ -21,7 +21,7 @@ from turnaround.functions.clock import (
 )
 from turnaround.functions.text import trim_blanks
 from turnaround.operators.cohort import day_cohort, range_cohort
-from turnaround.operators.common import cut_lineage
+from turnaround.operators.common import stored
 from turnaround.operators.enrich import with_patient_doctor
 from turnaround.operators.orders import latest_entry
 
@@ -77,13 +77,11 @@ def shown_columns(cfg: ReportConfig = DEFAULT) -> list[Column]:
     ]
 
 
-def _enriched(cohort: DataFrame, t, cfg: ReportConfig, reduce_orders: bool) -> DataFrame:
-    if reduce_orders:
-        # A short range's cohort is small: stored once, it feeds the size
-        # check, the broadcast keys and the detail rows without scanning
-        # the visit table again for each.
-        cohort = cut_lineage(cohort)
-    latest = latest_entry(t.care_orders, cfg, visits=cohort if reduce_orders else None)
+def _enriched(cohort: DataFrame, t, cfg: ReportConfig) -> DataFrame:
+    # stored once, the cohort feeds both joins, and its size on disk tells
+    # Spark whether it can be broadcast
+    cohort = stored(cohort, "cohort")
+    latest = latest_entry(t.care_orders, cfg, visits=cohort)
     rows = cohort.join(latest, ["admission_id", "patient_id"], "left")
     return with_patient_doctor(rows, t.patients, t.doctors)
 
@@ -92,27 +90,15 @@ def day_detail(t, run_date, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Detail rows of one run date, with ``report_name`` and ``recipients``
     of each row's station."""
     c = day_cohort(t.visits, t.routes, run_date, cfg)
-    rows = _enriched(c, t, cfg, reduce_orders=True)
+    rows = _enriched(c, t, cfg)
     return rows.select("report_name", "recipients", *shown_columns(cfg)).distinct()
 
 
-SHORT_RANGE_DAYS = 7
-
-
-def range_detail(t, first_run, last_run, cfg: ReportConfig = DEFAULT, reduce_orders: bool | None = None) -> DataFrame:
+def range_detail(t, first_run, last_run, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Detail rows of every run date in a range at once, with ``run_date``.
 
     The latest order is chosen over all orders, whatever their dates, and
-    duplicates are removed within each run date. For a short range the
-    orders are first reduced to the cohort's visits (broadcast keys, as for
-    one day); for a long range, whose cohort is as large as the order
-    history's visits, orders are aggregated before the join instead
-    (partial aggregation on the map side).
-    """
-    from turnaround.operators.cohort import as_date
-
-    if reduce_orders is None:
-        reduce_orders = (as_date(last_run) - as_date(first_run)).days < SHORT_RANGE_DAYS
+    duplicates are removed within each run date."""
     c = range_cohort(t.visits, t.routes, first_run, last_run, cfg)
-    rows = _enriched(c, t, cfg, reduce_orders=reduce_orders)
+    rows = _enriched(c, t, cfg)
     return rows.select("run_date", "report_name", "recipients", *shown_columns(cfg)).distinct()

@@ -7,12 +7,11 @@ so a visit without a qualifying order is kept with empty order fields.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnaround.config import DEFAULT, ReportConfig
 from turnaround.functions.predicates import code_in_ignore_case, matches_padded_name
-from turnaround.operators.common import bounded_broadcast
 
 VISIT_KEYS = ["admission_id", "patient_id"]
 
@@ -33,31 +32,20 @@ def qualifying_orders(care_orders: DataFrame, cfg: ReportConfig = DEFAULT) -> Da
     return care_orders.where(F.col("admission_id").isNotNull() & F.col("patient_id").isNotNull() & qualifying_test(cfg))
 
 
-def reduce_to(orders: DataFrame, visits: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    """Keep the orders of the given visits. The visit keys are broadcast
-    when their count is within ``cfg.broadcast_max_rows`` (a day's cohort),
-    so no order row is shuffled; beyond that the semi-join shuffles both
-    sides and adaptive execution splits a hot admission."""
-    keys = bounded_broadcast(visits.select(*VISIT_KEYS).where(F.col("patient_id").isNotNull()), cfg.broadcast_max_rows)
-    return orders.join(keys, VISIT_KEYS, "left_semi")
+def reduce_to(rows: DataFrame, visits: DataFrame) -> DataFrame:
+    """Keep the rows of the given visits."""
+    return rows.join(visits.select(*VISIT_KEYS).where(F.col("patient_id").isNotNull()), VISIT_KEYS, "left_semi")
 
 
-def latest_qualifying(
-    care_orders: DataFrame, cfg: ReportConfig = DEFAULT, visits: DataFrame | None = None
-) -> DataFrame:
+def latest_qualifying(care_orders: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Per (admission_id, patient_id): entry time of the latest qualifying
     order (``latest_entered_ts``; null only when every entry time is null)
     and the number of distinct qualifying orders (``n_orders``).
 
-    With ``visits`` given, orders are first reduced to those visits with a
-    semi-join; for a small cohort this is a broadcast and no order row is
-    shuffled. Either way the aggregate is partial on the map side, so an
-    admission holding a large share of all orders collapses to one row per
-    task before the shuffle.
+    The aggregate is partial on the map side, so an admission holding a large
+    share of all orders collapses to one row per task before the shuffle.
     """
     orders = qualifying_orders(care_orders, cfg).select(*VISIT_KEYS, "order_id", "entered_ts")
-    if visits is not None:
-        orders = reduce_to(orders, visits, cfg)
     return orders.groupBy(*VISIT_KEYS).agg(
         F.max("entered_ts").alias("latest_entered_ts"),
         F.count_distinct("order_id").alias("n_orders"),
@@ -66,17 +54,20 @@ def latest_qualifying(
 
 def latest_entry(care_orders: DataFrame, cfg: ReportConfig = DEFAULT, visits: DataFrame | None = None) -> DataFrame:
     """Like :func:`latest_qualifying` without the order count: one max per
-    key, the cheapest aggregate (no distinct)."""
+    key, the cheapest aggregate (no distinct).
+
+    With ``visits`` given, only theirs are kept. Spark moves this test before
+    the aggregate when the visits are few enough to broadcast, so that no
+    other order is shuffled; otherwise it meets one row per key."""
     orders = qualifying_orders(care_orders, cfg).select(*VISIT_KEYS, "entered_ts")
-    if visits is not None:
-        orders = reduce_to(orders, visits, cfg)
-    return orders.groupBy(*VISIT_KEYS).agg(F.max("entered_ts").alias("latest_entered_ts"))
+    latest = orders.groupBy(*VISIT_KEYS).agg(F.max("entered_ts").alias("latest_entered_ts"))
+    return latest if visits is None else reduce_to(latest, visits)
 
 
 def pair_qualifying(visits: DataFrame, care_orders: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Left join of visits to every qualifying order of the same admission
     and patient; a visit with none appears once with null order fields."""
-    orders = reduce_to(qualifying_orders(care_orders, cfg).select(*VISIT_KEYS, "order_id", "entered_ts"), visits, cfg)
+    orders = reduce_to(qualifying_orders(care_orders, cfg).select(*VISIT_KEYS, "order_id", "entered_ts"), visits)
     return visits.join(orders, VISIT_KEYS, "left")
 
 

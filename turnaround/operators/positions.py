@@ -4,8 +4,8 @@ computed without moving a whole group into one task.
 The rows are range-partitioned on (key, order) and sorted within
 partitions, so a key with very many rows spans several partitions. Each row
 is stamped with ``monotonically_increasing_id`` (partition index in the
-high bits, row index in the low 33 bits) and the stamped rows are stored in
-the checkpoint folder, so the stamps are fixed. A small table of
+high bits, row index in the low 33 bits) and the stamped rows are stored, so
+the stamps are fixed. A small table of
 (partition, key) counts gives each key's offset in each partition by a
 running sum; a row's position is that offset plus its distance from the
 key's first row in the partition.
@@ -18,21 +18,19 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from turnaround.operators.common import bounded_broadcast, cut_lineage
+from turnaround.operators.common import stored
 
 _LOW_BITS = (1 << 33) - 1
 
 
-def with_position(
-    df: DataFrame, order: list[Column], name: str = "position", within=None, max_broadcast_rows: int = 500_000
-) -> DataFrame:
+def with_position(df: DataFrame, order: list[Column], name: str = "position", within=None) -> DataFrame:
     """Add ``name``: the row's 1-based rank in ``order``, over all rows or
     within each value of the ``within`` column(s). Give a total order for a
     deterministic result."""
     keys = [within] if isinstance(within, str) else list(within or [])
     sort = [F.col(k).asc_nulls_first() for k in keys] + list(order)
     stamped = df.repartitionByRange(*sort).sortWithinPartitions(*sort).withColumn("_stamp", F.monotonically_increasing_id())
-    stamped = cut_lineage(stamped)
+    stamped = stored(stamped, "positions")
     stamped = stamped.withColumns(
         {"_part": F.shiftright(F.col("_stamp"), 33), "_local": F.col("_stamp").bitwiseAND(F.lit(_LOW_BITS))}
     )
@@ -45,9 +43,6 @@ def with_position(
         "_part", *kcols, "_first",
         F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
     )
-    # without a key the table has one row per partition; with keys it is
-    # broadcast only when its size is within the bound
-    offsets = F.broadcast(offsets) if not keys else bounded_broadcast(offsets, max_broadcast_rows)
     cond = [stamped["_part"] == offsets["_part"]] + [stamped[k].eqNullSafe(offsets[c]) for k, c in zip(keys, kcols)]
     joined = stamped.join(offsets, reduce(lambda a, b: a & b, cond), "inner")
     pos = (F.col("_offset") + F.col("_local") - F.col("_first") + 1).cast("int")

@@ -82,16 +82,17 @@ def visit_rule_counts(visits: DataFrame, patients: DataFrame, doctors: DataFrame
 
 
 def order_rule_counts(orders: DataFrame, visits: DataFrame) -> DataFrame:
-    o = flag_known(orders, visits, "admission_id", "_has_visit")
-    per_id = o.groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.when(F.col("entered_ts").isNull(), 1).otherwise(0)).alias("null_ts"),
-        F.sum(F.when(~F.col("_has_visit"), 1).otherwise(0)).alias("no_visit"),
+    """Orders are counted per admission before they meet the visits, and
+    repeats per order number by themselves, so only counts are shuffled."""
+    per_admission = orders.groupBy("admission_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("entered_ts").isNull()).alias("null_ts")
     )
-    wide = per_id.agg(
+    by_admission = flag_known(per_admission, visits, "admission_id", "_has_visit").agg(
         F.sum("n").alias("total"),
-        F.sum(F.col("n") - 1).alias("repeated_row"),
         F.sum("null_ts").alias("null_entered_ts"),
-        F.sum("no_visit").alias("unknown_admission"),
+        F.sum(F.when(~F.col("_has_visit"), F.col("n")).otherwise(0)).alias("unknown_admission"),
     )
-    return unpivot_counts(wide, "care_orders", ["repeated_row", "null_entered_ts", "unknown_admission"])
+    per_order = orders.groupBy("order_id").agg(F.count(F.lit(1)).alias("n"))
+    by_order = per_order.agg(F.sum("n").alias("total"), F.sum(F.col("n") - 1).alias("repeated_row"))
+    return unpivot_counts(by_order, "care_orders", ["repeated_row"]).unionByName(
+        unpivot_counts(by_admission, "care_orders", ["null_entered_ts", "unknown_admission"]))

@@ -16,11 +16,11 @@ from turnaround.functions.clock import clock_label, twelve_hour_text
 from turnaround.functions.text import cell_text, html_escape, no_line_breaks, strip_space
 from turnaround.operators.detail import DETAIL_COLUMNS, ORDER_COLUMNS, order_clause
 
+# Plain rows with a rule below each, read from left to right like a list.
 STYLE = (
-    "<style>table.report{border-collapse:collapse;margin:auto;width:85%;}"
-    "table.report td,table.report th{border:1px solid #555;padding:2px 6px;text-align:center;}"
-    "table.report th{background:#3a6ea5;color:#fff;font-family:Tahoma,sans-serif;font-size:11pt;}"
-    "table.report td{font-family:Tahoma,sans-serif;font-size:11pt;}</style>"
+    "<style>.report{border-spacing:0;font:14px/1.5 system-ui,sans-serif;color:#1f2933}"
+    ".report th{padding:6px 16px 6px 0;text-align:left;vertical-align:bottom;border-bottom:2px solid}"
+    ".report td{padding:6px 16px 6px 0;border-bottom:1px solid #d9dee3}</style>"
 )
 
 

@@ -41,10 +41,9 @@ def project_recipient_lists(schedules: DataFrame, subscriptions: DataFrame, doma
     )
     lists = addr.groupBy("project_code").agg(F.sort_array(F.collect_set("address")).alias("a"))
     projects = enabled.select("project_code").distinct()
+    found = F.coalesce(F.col("a"), F.array().cast("array<string>"))
     return projects.join(lists, "project_code", "left").select(
-        "project_code",
-        F.array_join(F.coalesce(F.col("a"), F.array().cast("array<string>")), ";").alias("recipients"),
-        F.coalesce(F.size("a"), F.lit(0)).cast("long").alias("n_addresses"),
+        "project_code", F.array_join(found, ";").alias("recipients"), F.size(found).cast("long").alias("n_addresses")
     )
 
 

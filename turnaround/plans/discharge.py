@@ -18,7 +18,7 @@ from turnaround.functions.clock import clock_label, combine_date_time, elapsed_m
 from turnaround.functions.text import strip_space
 from turnaround.operators import cohort as cohort_ops
 from turnaround.operators.cohort import day_cohort, reported_day, validate_routes
-from turnaround.operators.common import cut_lineage, stable_folder
+from turnaround.operators.common import stable_folder, stored
 from turnaround.operators.detail import DETAIL_COLUMNS, day_detail, discharge_timestamp, order_by_report, range_detail
 from turnaround.operators.enrich import with_patient_doctor
 from turnaround.operators.orders import latest_qualifying, pair_qualifying, rank_latest_first
@@ -53,7 +53,7 @@ def qualifying_visit_codes(spark: SparkSession, data_dir: str, cfg: ReportConfig
 def routed_station_visits(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Visits whose trimmed station is listed in the routing table."""
     t = tables(spark, data_dir)
-    return cohort_ops.routed(t.visits.select("admission_id", "station"), t.routes, cfg).select("admission_id", "station")
+    return cohort_ops.routed(t.visits.select("admission_id", "station"), t.routes).select("admission_id", "station")
 
 
 def alive_discharges(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
@@ -270,7 +270,7 @@ def report_table_export(
     """Export each report's detail as CSV with a header, one folder per
     report, and return the exported rows as text."""
     d = day_detail(tables(spark, data_dir), run_date, cfg)
-    d = cut_lineage(d)
+    d = stored(d, "detail")
     path = out_dir or stable_folder(spark, "report_table_export", f"{data_dir}|{run_date}")
     export_report_tables(d, path)
     return export_cells(d).select("report_name", *DETAIL_COLUMNS)
@@ -304,10 +304,10 @@ def daily_report_run(
 
     detail = day_detail(t, day, cfg)
     write_partition(detail, detail_table, "run_date", day)
-    stored = spark.read.schema(detail.schema).parquet(f"{detail_table}/run_date={day}")
+    day_rows = spark.read.schema(detail.schema).parquet(f"{detail_table}/run_date={day}")
 
-    write_partition(report_summary(stored), summary_table, "run_date", day)
-    outbox = outbox_of(stored, day, cfg).drop("run_date")
+    write_partition(report_summary(day_rows), summary_table, "run_date", day)
+    outbox = outbox_of(day_rows, day, cfg).drop("run_date")
     write_partition(outbox, outbox_table, "run_date", day)
     return read_outbox(spark, outbox_table, day)
 
@@ -329,7 +329,7 @@ def discharge_backfill(
     """Detail rows of every run date in the range at once, stored partitioned
     by run date (only the range's days are replaced) and returned."""
     rows = backfill_rows(spark, data_dir, first_run, last_run, cfg)
-    rows = cut_lineage(rows)
+    rows = stored(rows, "detail")
     table = out_dir or stable_folder(spark, "discharge_backfill", data_dir)
     replace_partitions(rows.drop("report_name", "recipients"), table, "run_date", day_range(first_run, last_run))
     return rows.select("run_date", *DETAIL_COLUMNS)

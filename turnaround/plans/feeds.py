@@ -10,9 +10,9 @@ from turnaround.config import DEFAULT, ReportConfig
 from turnaround.operators import changes as ch
 from turnaround.operators import quality as q
 from turnaround.operators.cohort import cohort
-from turnaround.operators.common import cut_lineage, stable_folder
+from turnaround.operators.common import stable_folder
 from turnaround.operators.orders import latest_entry
-from turnaround.sources import versions
+from turnaround.sources import deltas
 from turnaround.sources.schemas import CARE_ORDERS, VISITS
 from turnaround.sources.tables import tables
 
@@ -27,7 +27,19 @@ VISIT_STATE_SCHEMA = T.StructType(
         T.StructField("_deleted", T.BooleanType()),
     ]
 )
-QUARANTINE_FIELDS = [T.StructField("reason", T.StringType())]
+
+
+def write_checked(checked: DataFrame, path: str) -> None:
+    """Store rows in one pass, the valid ones apart from those with a ``reason``."""
+    checked.withColumn("valid", F.col("reason").isNull()).write.mode("overwrite").partitionBy("valid").parquet(path)
+
+
+def read_checked(spark: SparkSession, root: str, schema: T.StructType, valid: bool = True, paths: list[str] | None = None) -> DataFrame:
+    """The valid rows that :func:`write_checked` stored, or the quarantined ones
+    with their ``reason``; ``paths`` lists folders in ``root``, by default all."""
+    fields = schema.fields + [T.StructField("reason", T.StringType()), T.StructField("valid", T.BooleanType())]
+    rows = spark.read.schema(T.StructType(fields)).option("basePath", root).parquet(*(paths or [root]))
+    return rows.where(F.col("valid") == valid).select(*schema.names, *([] if valid else ["reason"]))
 
 
 # ---------------------------------------------------------------- ingest
@@ -37,48 +49,33 @@ def ingest_visits(spark: SparkSession, data_dir: str, out_dir: str | None = None
     the first rule they break, and store the valid rows with a combined
     discharge timestamp. Returns the stored valid rows."""
     root = out_dir or stable_folder(spark, "ingest_visits", data_dir)
-    checked = cut_lineage(q.check_visits(tables(spark, data_dir).visits))
-    valid = checked.where(F.col("reason").isNull()).drop("reason")
-    checked.where(F.col("reason").isNotNull()).drop("discharge_ts").write.mode("overwrite").parquet(f"{root}/quarantine")
-    valid.write.mode("overwrite").parquet(f"{root}/visits")
-    return spark.read.schema(valid.schema).parquet(f"{root}/visits")
-
-
-def usable_orders(care_orders: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """De-duplicated orders split into usable ones and quarantined ones
-    (with ``reason``)."""
-    checked = q.check_orders(care_orders.dropDuplicates(["order_id"]))
-    return checked.where(F.col("reason").isNull()).drop("reason"), checked.where(F.col("reason").isNotNull())
-
+    checked = q.check_visits(tables(spark, data_dir).visits)
+    write_checked(checked, root)
+    return read_checked(spark, root, checked.drop("reason").schema)
 
-def append_new(spark: SparkSession, rows: DataFrame, table: str, key: str) -> None:
-    """Append the rows whose key the table does not hold yet, so a re-run
-    adds nothing. ``rows`` must be materialised (it is compared with the
-    table before the table grows)."""
-    existing = versions_safe_read(spark, table, rows.schema)
-    new = rows if existing is None else rows.join(existing.select(key), key, "left_anti")
-    new = cut_lineage(new)
-    new.write.mode("append").parquet(table)
 
-
-def versions_safe_read(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame | None:
-    fs, path, _ = versions._fs(spark, table)
-    if not fs.exists(path):
-        return None
-    return spark.read.schema(schema).parquet(table)
+def read_orders(spark: SparkSession, root: str, valid: bool = True) -> DataFrame | None:
+    """The order table (or its quarantine) from all finished loads."""
+    loads = [f"{root}/load={n}" for n in deltas.committed(spark, root, "load")]
+    return read_checked(spark, root, CARE_ORDERS, valid, loads) if loads else None
 
 
 def ingest_care_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read the order feed with the declared schema, drop redelivered
     copies, quarantine orders missing a time, name or status (with the first
-    missing column as reason) and append the rest to the order table
-    without duplicating earlier loads. Returns the order table."""
+    missing column as reason) and add the rest to the order table. Returns
+    the order table.
+
+    Each load is one pass over the feed into a folder of its own and holds
+    only orders that no earlier load has, so a re-run adds nothing; a load
+    stopped half-way doesn't count and is written anew."""
     root = out_dir or stable_folder(spark, "ingest_care_orders", data_dir)
-    good, bad = usable_orders(tables(spark, data_dir).care_orders)
-    good, bad = cut_lineage(good), cut_lineage(bad)
-    append_new(spark, good, f"{root}/orders", "order_id")
-    append_new(spark, bad, f"{root}/quarantine", "order_id")
-    return spark.read.schema(CARE_ORDERS).parquet(f"{root}/orders")
+    orders, loads = tables(spark, data_dir).care_orders, deltas.committed(spark, root, "load")
+    if loads:
+        known = spark.read.schema(CARE_ORDERS).parquet(*[f"{root}/load={n}" for n in loads]).select(F.col("order_id").alias("_known"))
+        orders = orders.join(known, orders["order_id"].eqNullSafe(known["_known"]), "left_anti")
+    write_checked(q.check_orders(orders.dropDuplicates(["order_id"])), f"{root}/load={max(loads, default=0) + 1}")
+    return read_orders(spark, root)
 
 
 # ---------------------------------------------------------------- change feed
@@ -88,28 +85,39 @@ def dedupe_visit_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return ch.first_arrivals(tables(spark, data_dir).visit_changes)
 
 
-def merged_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = tables(spark, data_dir)
-    return ch.merge_state(ch.visit_state(t.visits), ch.first_arrivals(t.visit_changes))
+def merge_batch(spark: SparkSession, table: str, visits: DataFrame, changes: DataFrame, batch: int, compact_every: int = 50) -> tuple[DataFrame, DataFrame]:
+    """Merge changes into the stored visit table as batch number ``batch``.
+
+    The table starts as a copy of ``visits``. A batch reads the stored rows of
+    the admissions it touches and writes those that it alters, tombstones of
+    deleted admissions among them, so what it writes follows the batch and not
+    the table. Changes that the table knows alter nothing. Every
+    ``compact_every`` batches the table is folded into a new base. Returns the
+    touched admissions' rows before the merge, and the rows written."""
+    if not deltas.has_base(spark, table):
+        deltas.write_base(ch.visit_state(visits), table, 0)
+    changes = ch.first_arrivals(changes)
+    touched = changes.select("admission_id").distinct()
+    known = deltas.read_rows(spark, table, VISIT_STATE_SCHEMA, before=batch).join(touched, "admission_id", "left_semi")
+    before = deltas.current(known, "admission_id")
+    deltas.write_delta(ch.changed_rows(before, changes), table, batch)
+    if compact_every and (batch + 1) % compact_every == 0:
+        deltas.compact(spark, table, VISIT_STATE_SCHEMA, "admission_id", batch + 1)
+    return before, spark.read.schema(VISIT_STATE_SCHEMA).parquet(deltas.delta_path(table, batch))
+
+
+def read_visit_table(spark: SparkSession, table: str) -> DataFrame:
+    """The current visits of a stored visit table."""
+    return ch.visible(deltas.current(deltas.read_rows(spark, table, VISIT_STATE_SCHEMA), "admission_id"))
 
 
 def merge_visit_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert the change feed into the stored visit table and return the
-    current visits.
-
-    The stored table starts as a copy of ``visits`` and is rewritten as a
-    new snapshot on each merge; tombstones of deleted admissions are kept in
-    it. Re-applying the same changes yields the same table, and a merge
-    stopped half-way leaves the previous snapshot current.
-    """
+    current visits. A merge stopped half-way leaves the table as it was."""
     t = tables(spark, data_dir)
     table = out_dir or stable_folder(spark, "merge_visit_changes", data_dir)
-    state = versions.read_current(spark, table, VISIT_STATE_SCHEMA)
-    if state is None:
-        state = ch.visit_state(t.visits)
-    merged = ch.merge_state(state, ch.first_arrivals(t.visit_changes))
-    versions.write_next(spark, merged, table)
-    return ch.visible(versions.read_current(spark, table, VISIT_STATE_SCHEMA))
+    merge_batch(spark, table, t.visits, t.visit_changes, deltas.next_batch(spark, table))
+    return read_visit_table(spark, table)
 
 
 def visit_version_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,7 @@
-"""Models learned from the report's data with Spark ML.
+"""Models learned from the report's data.
 
-* ``turnaround_prediction`` predicts order-to-discharge minutes from the
-  station, service, doctor, stored stay length and the order's entry time,
-  with gradient-boosted trees fitted to absolute error (the minutes have
-  long tails: some orders precede the discharge by weeks).
+* ``turnaround_prediction`` predicts order-to-discharge minutes from the hour
+  of the order and the report, by medians.
 * ``long_stay_prediction`` estimates, from facts known at admission, the
   chance that a stay exceeds seven days, and scores inpatients in house.
 * ``station_discharge_profile_clusters`` groups stations by the shape of
@@ -25,41 +23,23 @@ from pyspark.sql import functions as F
 from turnaround.config import DEFAULT, ReportConfig
 from turnaround.functions.text import trim_blanks
 from turnaround.operators.cohort import as_date
+from turnaround.operators.common import stored
 from turnaround.operators.detail import discharge_timestamp
 from turnaround.plans.analysis import cohort_minutes
 from turnaround.sources.tables import tables
 
 
 def turnaround_examples(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    """Cohort admissions with exact minutes and the model's inputs."""
+    """Cohort admissions with exact minutes, their report and the hour in which
+    the discharge order was entered."""
     c = cohort_minutes(spark, data_dir, cfg).where(F.col("minutes").isNotNull())
-    ts = F.col("latest_entered_ts")
-    return c.select(
-        "admission_id", "report_name", "discharge_date", F.col("minutes").cast("double").alias("minutes"),
-        F.coalesce(F.col("station"), F.lit("?")).alias("station_key"),
-        F.coalesce(trim_blanks("service"), F.lit("?")).alias("service_key"),
-        F.coalesce(F.col("doctor_id").cast("string"), F.lit("?")).alias("doctor_key"),
-        F.coalesce(F.col("length_of_stay"), F.lit(-1)).cast("double").alias("stay"),
-        (F.hour(ts) + F.minute(ts) / 60.0).alias("order_hour"),
-        F.dayofweek(ts).cast("double").alias("order_weekday"),
-    )
-
-
-def _indexers(columns):
-    return [StringIndexer(inputCol=c, outputCol=c + "_ix", handleInvalid="keep") for c in columns]
-
-
-def fit_median_model(train: DataFrame, keys: list[str], target: str, min_count: int) -> DataFrame:
-    """Median of ``target`` per group of ``keys`` with at least ``min_count``
-    examples. Spark's exact percentile keeps a count per distinct value, so
-    the memory of a group is bounded by its distinct values."""
-    g = train.groupBy(*keys).agg(F.median(target).alias("m"), F.count(F.lit(1)).alias("n"))
-    return g.where(F.col("n") >= min_count).select(*keys, F.col("m").alias("median_" + "_".join(keys)))
+    return c.select("admission_id", "report_name", "discharge_date", F.col("minutes").cast("double").alias("minutes"),
+                    F.hour("latest_entered_ts").alias("order_hour"))
 
 
 def turnaround_prediction(
     spark: SparkSession, data_dir: str, train_from="2026-03-01", train_to="2026-04-15",
-    score_from="2026-04-16", score_to="2026-04-30", min_count: int = 10, cfg: ReportConfig = DEFAULT,
+    score_from="2026-04-16", score_to="2026-04-30", cfg: ReportConfig = DEFAULT,
 ) -> DataFrame:
     """Fit on discharges of the training days, predict minutes for the
     scoring days.
@@ -67,51 +47,54 @@ def turnaround_prediction(
     The minutes have long tails (some orders precede the discharge by
     weeks), so the model minimises absolute error: it predicts the training
     median of discharges whose order was entered in the same hour of the
-    day, falling back to the report's median and then the overall median
-    where a group has fewer than ``min_count`` examples. The model tables
-    hold one row per hour and per report, so they are broadcast safely."""
-    ex = turnaround_examples(spark, data_dir, cfg).withColumn("order_hour_int", F.floor("order_hour").cast("int"))
-    train = ex.where(F.col("discharge_date").between(F.lit(as_date(train_from)), F.lit(as_date(train_to))))
-    score = ex.where(F.col("discharge_date").between(F.lit(as_date(score_from)), F.lit(as_date(score_to))))
-    by_hour = fit_median_model(train, ["order_hour_int"], "minutes", min_count)
-    by_report = fit_median_model(train, ["report_name"], "minutes", 1)
+    day. For an hour without any it is the report's median, and for a report
+    without any the overall one."""
+    examples = stored(turnaround_examples(spark, data_dir, cfg), "turnaround-examples")
+    train = examples.where(F.col("discharge_date").between(F.lit(as_date(train_from)), F.lit(as_date(train_to))))
+    score = examples.where(F.col("discharge_date").between(F.lit(as_date(score_from)), F.lit(as_date(score_to))))
+    by_hour = train.groupBy("order_hour").agg(F.median("minutes").alias("of_hour"))
+    by_report = train.groupBy("report_name").agg(F.median("minutes").alias("of_report"))
     overall = train.agg(F.median("minutes")).first()[0]
-    scored = score.join(F.broadcast(by_hour), "order_hour_int", "left").join(F.broadcast(by_report), "report_name", "left")
-    pred = F.coalesce("median_order_hour_int", "median_report_name", F.lit(float(overall or 0.0)))
-    return scored.select("admission_id", pred.cast("double").alias("predicted_minutes"))
+    scored = score.join(by_hour, "order_hour", "left").join(by_report, "report_name", "left")
+    return scored.select("admission_id", F.coalesce("of_hour", "of_report", F.lit(float(overall or 0.0))).alias("predicted_minutes"))
 
 
 def long_stay_prediction(
     spark: SparkSession, data_dir: str, min_days: int = 7, as_of="2026-04-30", cfg: ReportConfig = DEFAULT
 ) -> DataFrame:
     """Probability that a stay exceeds ``min_days`` from admission-time
-    facts (station, service, care type, age, weekday of admission), learned
-    on discharged stays and applied to inpatients still in house."""
+    facts (station, service, care type, age, weekday of admission), for
+    inpatients still in house.
+
+    It is learned on all stays that began more than ``min_days`` before
+    ``as_of``. Their outcome is known, finished or not: a patient still in
+    house has stayed longer."""
     t = tables(spark, data_dir)
     v = t.visits.join(t.patients.select("patient_id", "birth_date"), "patient_id", "left")
+    until = F.coalesce("discharge_date", F.lit(as_date(as_of)))
     v = v.select(
         "admission_id", "discharge_date", "admit_date",
         F.coalesce(trim_blanks("station"), F.lit("?")).alias("station_key"),
         F.coalesce(trim_blanks("service"), F.lit("?")).alias("service_key"),
         F.coalesce(F.col("care_type"), F.lit("?")).alias("care_key"),
         F.coalesce(F.datediff("admit_date", "birth_date") / 365.25, F.lit(-1.0)).alias("age"),
-        F.dayofweek("admit_date").cast("double").alias("admit_weekday"),
-        (F.datediff("discharge_date", "admit_date") > min_days).cast("double").alias("label"),
+        F.coalesce(F.dayofweek("admit_date"), F.lit(0)).cast("double").alias("admit_weekday"),
+        (F.datediff(until, "admit_date") > min_days).cast("double").alias("label"),
+        F.datediff(F.lit(as_date(as_of)), "admit_date").cast("int").alias("days_in_house"),
     )
-    train = v.where(F.col("discharge_date").isNotNull())
+    train = v.where(F.col("days_in_house") > min_days)
     current = v.where(F.col("discharge_date").isNull() & F.col("care_key").isin(list(cfg.care_types)))
     cats = ["station_key", "service_key", "care_key"]
+    indexers = [StringIndexer(inputCol=c, outputCol=c + "_ix", handleInvalid="keep") for c in cats]
     encoder = OneHotEncoder(inputCols=[c + "_ix" for c in cats], outputCols=[c + "_oh" for c in cats], handleInvalid="keep")
     features = VectorAssembler(inputCols=[c + "_oh" for c in cats] + ["age", "admit_weekday"], outputCol="features")
     lr = LogisticRegression(labelCol="label", featuresCol="features", maxIter=50, regParam=0.01)
-    model = Pipeline(stages=[*_indexers(cats), encoder, features, lr]).fit(train)
-    scored = model.transform(current)
+    scored = Pipeline(stages=[*indexers, encoder, features, lr]).fit(train).transform(current)
     return scored.select(
-        "admission_id", "station_key", "admit_date",
-        F.datediff(F.lit(as_date(as_of)), "admit_date").cast("int").alias("days_in_house"),
+        "admission_id", F.col("station_key").alias("station"), "admit_date", "days_in_house",
         vector_to_array("probability")[1].alias("p_long_stay"),
         (F.col("prediction") == 1.0).alias("predicted_long_stay"),
-    ).withColumnRenamed("station_key", "station")
+    )
 
 
 def hourly_profiles(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:

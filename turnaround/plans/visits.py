@@ -12,7 +12,7 @@ from turnaround.config import DEFAULT, ReportConfig
 from turnaround.functions.clock import clock_label
 from turnaround.functions.predicates import DISCHARGE_STATUS_CLASSES, classify_by_prefix
 from turnaround.functions.text import trim_blanks
-from turnaround.operators.cohort import alive_test, as_date, qualifying_codes_test, routing_table
+from turnaround.operators.cohort import alive_test, as_date, qualifying_codes_test
 from turnaround.operators.detail import discharge_timestamp
 from turnaround.operators.render import formatted
 from turnaround.sources.tables import tables
@@ -124,7 +124,7 @@ def unrouted_station_discharges(spark: SparkSession, data_dir: str, cfg: ReportC
     t = tables(spark, data_dir)
     v = t.visits.where(F.col("discharge_date").isNotNull() & qualifying_codes_test(cfg) & alive_test(cfg))
     v = v.select("discharge_date", trim_blanks("station").alias("station"))
-    unrouted = v.join(routing_table(t.routes, cfg).select("station"), "station", "left_anti")
+    unrouted = v.join(t.routes.select("station"), "station", "left_anti")
     return unrouted.groupBy("discharge_date", "station").agg(F.count(F.lit(1)).alias("n_visits"))
 
 

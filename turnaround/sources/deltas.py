@@ -15,19 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from turnaround.operators.common import bounded_broadcast
+from turnaround.operators.common import hadoop_path
 
 
-def _committed(spark: SparkSession, folder: str, prefix: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+def committed(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """Numbers of the folders ``<prefix>=<number>`` whose write was finished."""
+    root, fs = hadoop_path(spark, folder)
     if not fs.exists(root):
         return []
     out = []
     for st in fs.listStatus(root):
         name = st.getPath().getName()
-        if name.startswith(prefix + "=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+        if name.startswith(prefix + "=") and fs.exists(st.getPath().suffix("/_SUCCESS")):
             out.append(int(name.split("=", 1)[1]))
     return sorted(out)
 
@@ -41,7 +40,12 @@ def delta_path(table: str, epoch: int) -> str:
 
 
 def has_base(spark: SparkSession, table: str) -> bool:
-    return bool(_committed(spark, f"{table}/base", "next"))
+    return bool(committed(spark, f"{table}/base", "next"))
+
+
+def next_batch(spark: SparkSession, table: str) -> int:
+    """The number after the last batch that the table holds."""
+    return max([n - 1 for n in committed(spark, f"{table}/base", "next")] + committed(spark, f"{table}/delta", "epoch"), default=-1) + 1
 
 
 def write_base(df: DataFrame, table: str, next_epoch: int) -> None:
@@ -56,11 +60,11 @@ def read_rows(spark: SparkSession, table: str, schema: T.StructType, before: int
     """All stored rows visible to batch ``before`` (all committed rows when
     None), each with ``_epoch``: the newest base not after ``before`` and
     the deltas from that base up to ``before``."""
-    bases = [b for b in _committed(spark, f"{table}/base", "next") if before is None or b <= before]
+    bases = [b for b in committed(spark, f"{table}/base", "next") if before is None or b <= before]
     if not bases:
         return None
     nxt = bases[-1]
-    deltas = [e for e in _committed(spark, f"{table}/delta", "epoch") if e >= nxt and (before is None or e < before)]
+    deltas = [e for e in committed(spark, f"{table}/delta", "epoch") if e >= nxt and (before is None or e < before)]
     rows = spark.read.schema(schema).parquet(base_path(table, nxt)).withColumn("_epoch", F.lit(nxt - 1).cast("long"))
     if deltas:
         d = spark.read.schema(schema).parquet(*[delta_path(table, e) for e in deltas])
@@ -77,7 +81,6 @@ def current(rows: DataFrame, key: str) -> DataFrame:
     return picked.select(key, *[F.col("r")[c].alias(c) for c in cols])
 
 
-def rows_for(rows: DataFrame, keys: DataFrame, key: str, max_rows: int) -> DataFrame:
-    """The stored rows of the given keys; the keys are broadcast when their
-    count is within ``max_rows``, so the table is scanned but not shuffled."""
-    return rows.join(bounded_broadcast(keys.select(key).distinct(), max_rows), key, "left_semi")
+def compact(spark: SparkSession, table: str, schema: T.StructType, key: str, next_epoch: int) -> None:
+    """Fold everything before batch ``next_epoch`` into a new base."""
+    write_base(current(read_rows(spark, table, schema, before=next_epoch), key), table, next_epoch)

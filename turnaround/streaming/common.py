@@ -4,25 +4,31 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from turnaround.operators.common import hadoop_path
 from turnaround.sources.schemas import SCHEMAS
 from turnaround.sources.tables import table_path
 
 
+#: What a batch reads at most, unless the caller says otherwise. A file is never split.
+BATCH_BYTES = 16 << 30
+
+
 def stream_source(spark: SparkSession, source: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a parquet file, or a folder of parquet files, as a stream with a
-    declared schema. New files dropped into a folder are picked up."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if source.endswith(".parquet"):
-        folder, name = os.path.split(source.rstrip("/"))
-        return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(source)
+    declared schema. New files dropped into a folder are picked up. A batch
+    reads up to ``BATCH_BYTES``, or so many files."""
+    limit = ("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else ("maxBytesPerTrigger", BATCH_BYTES)
+    reader = spark.readStream.schema(schema).option(*limit)
+    path, files = hadoop_path(spark, source)
+    if files.getFileStatus(path).isDirectory():
+        return reader.parquet(source)
+    folder, name = os.path.split(source.rstrip("/"))
+    return reader.option("pathGlobFilter", name).parquet(folder)
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, source: str | None = None, max_files_per_trigger=None) -> DataFrame:
@@ -66,5 +72,3 @@ def run_to_end(query: StreamingQuery) -> None:
     if query.exception() is not None:
         raise query.exception()
 
-
-__all__ = ["Window"]

@@ -1,56 +1,30 @@
-"""Streaming visit changes: first-arrival de-duplication, upsert into the
-stored visit table, a late-change monitor and the daily outbox kept
+"""Streaming visit changes: upsert into the stored visit table, a late-change monitor and the daily outbox kept
 current as changes arrive."""
 
 from __future__ import annotations
 
-import pandas as pd
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from turnaround.config import DEFAULT, ReportConfig
 from turnaround.functions.clock import epoch_micros
 from turnaround.operators import changes as ch
 from turnaround.operators.cohort import as_date
-from turnaround.operators.common import fresh_folder
+from turnaround.operators.common import fresh_folder, stored
 from turnaround.operators.detail import range_detail
 from turnaround.operators.render import report_bodies
 from turnaround.operators.routing import address
 from turnaround.plans.discharge import DEFAULT_FIRST_RUN, DEFAULT_LAST_RUN, OUTBOX_COLUMNS, read_outbox
-from turnaround.plans.feeds import VISIT_STATE_SCHEMA
+from turnaround.plans.feeds import VISIT_STATE_SCHEMA, merge_batch, read_visit_table
 from turnaround.sources import deltas
 from turnaround.sources.schemas import VISIT_CHANGES
 from turnaround.sources.sinks import day_range, replace_partitions
 from turnaround.sources.tables import tables
 from turnaround.streaming.common import read_epochs, run_to_end, start, table_stream, write_epoch
 
-_SEEN = T.StructType([T.StructField("seen", T.BooleanType())])
-_TIE_COLUMNS = [c for c in ch.CHANGE_COLUMNS if c not in ("change_id", "received_ts")]
-
-
-def first_arrival_stream(changes: DataFrame) -> DataFrame:
-    """Streaming counterpart of :func:`first_arrivals`: one row per change
-    number, kept in keyed state so a redelivery in any later batch has no
-    effect. The state function is defined here so that it travels to the
-    Python workers by value."""
-    tie_columns = list(_TIE_COLUMNS)
-
-    def keep_first_arrival(key, batches, state):
-        # Per change number: emit the earliest-received copy of its first
-        # batch; later copies (this batch or later ones) are dropped.
-        if state.exists:
-            return
-        pdf = pd.concat(list(batches), ignore_index=True)
-        pdf = pdf.sort_values(["received_ts", *tie_columns], na_position="first", kind="mergesort")
-        state.update((True,))
-        yield pdf.head(1)
-
-    return changes.groupBy("change_id").applyInPandasWithState(
-        keep_first_arrival, VISIT_CHANGES, _SEEN, "append", GroupStateTimeout.NoTimeout
-    )
-
 
 class _Tables:
     """The tables of a data folder with the visit table replaced."""
@@ -62,59 +36,31 @@ class _Tables:
         return getattr(self._base, name)
 
 
-def start_visit_upsert(
-    spark: SparkSession, changes: DataFrame, visits: DataFrame, table: str, checkpoint: str, on_merge=None,
-    compact_every: int = 50, cfg: ReportConfig = DEFAULT, **trigger,
-):
-    """Merge each batch of first arrivals into the stored visit table.
-
-    The table is a base snapshot plus one delta folder per batch. Batch n
-    reads the stored rows of only the admissions it touches (from folders
-    older than n), merges its changes into them and writes those rows as
-    delta n, so its cost follows the batch, not the table; a replay after a
-    stop rewrites the same delta. Every ``compact_every`` batches the deltas
-    are folded into a new base. ``on_merge(before, after, first, batch,
-    epoch)`` runs after each merge with the touched admissions' rows before
-    and after it (the daily outbox uses it).
-    """
-    firsts = first_arrival_stream(changes)
+def start_visit_upsert(spark: SparkSession, changes: DataFrame, visits: DataFrame, table: str, checkpoint: str, on_merge=None,
+                       compact_every: int = 50, **trigger):
+    """Merge each batch of changes into the stored visit table.
+
+    The merge takes the latest change of each admission whatever came first,
+    so late and redelivered changes need no state of their own. A replay after
+    a stop rewrites the batch's own rows. ``on_merge(before, written, epoch)``
+    runs after each merge with the rows of :func:`merge_batch`."""
 
     def sink(batch: DataFrame, epoch: int) -> None:
-        first = not deltas.has_base(spark, table)
-        if first:
-            deltas.write_base(ch.visit_state(visits), table, 0)
-        rows = deltas.read_rows(spark, table, VISIT_STATE_SCHEMA, before=epoch)
-        batch = batch.persist()
-        touched = batch.select("admission_id")
-        before = deltas.current(deltas.rows_for(rows, touched, "admission_id", cfg.broadcast_max_rows), "admission_id")
-        after = ch.merge_state(before, batch)
-        deltas.write_delta(after, table, epoch)
+        before, written = merge_batch(spark, table, visits, batch, epoch, compact_every)
         if on_merge is not None:
-            stored = spark.read.schema(VISIT_STATE_SCHEMA).parquet(deltas.delta_path(table, epoch))
-            on_merge(before, stored, first, batch, epoch)
-        if compact_every and (epoch + 1) % compact_every == 0:
-            full = deltas.read_rows(spark, table, VISIT_STATE_SCHEMA, before=epoch + 1)
-            deltas.write_base(deltas.current(full, "admission_id"), table, epoch + 1)
-        batch.unpersist()
+            on_merge(before, written, epoch)
 
-    return start(firsts.writeStream.foreachBatch(sink), checkpoint, **trigger)
+    return start(changes.writeStream.foreachBatch(sink), checkpoint, **trigger)
 
 
-def current_visits(spark: SparkSession, table: str, discharge_dates: list | None = None) -> DataFrame:
-    """The current visits of the stored table; with ``discharge_dates``,
-    only visits now discharged on those days, found without merging the
-    whole table: rows dated on those days name the candidate admissions,
-    whose newest rows are then checked."""
+def visits_discharged(spark: SparkSession, table: str, dates: list) -> DataFrame:
+    """The current visits discharged on some days, found without merging the
+    whole table: rows dated on those days name the candidate admissions, whose
+    newest rows are then checked."""
     rows = deltas.read_rows(spark, table, VISIT_STATE_SCHEMA)
-    if discharge_dates is None:
-        return ch.visible(deltas.current(rows, "admission_id"))
-    cands = rows.where(F.col("discharge_date").isin(list(discharge_dates))).select("admission_id")
-    cur = deltas.current(deltas.rows_for(rows, cands, "admission_id", DEFAULT.broadcast_max_rows), "admission_id")
-    return ch.visible(cur.where(F.col("discharge_date").isin(list(discharge_dates))))
-
-
-def read_visit_table(spark: SparkSession, table: str) -> DataFrame:
-    return current_visits(spark, table)
+    found = rows.where(F.col("discharge_date").isin(dates)).select("admission_id").distinct()
+    newest = deltas.current(rows.join(found, "admission_id", "left_semi"), "admission_id")
+    return ch.visible(newest.where(F.col("discharge_date").isin(dates)))
 
 
 def stream_visit_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None, source: str | None = None) -> DataFrame:
@@ -129,32 +75,31 @@ def stream_visit_upsert(spark: SparkSession, data_dir: str, out_dir: str | None
 
 # ---------------------------------------------------------------- late changes
 
-LATE_SCHEMA = T.StructType(
-    [T.StructField("received_date", T.DateType()), T.StructField("n_changes", T.LongType()), T.StructField("n_late", T.LongType())]
-)
+ARRIVALS = T.StructType([VISIT_CHANGES[c] for c in ("change_id", "received_ts", "change_ts")])
 
 
-def start_late_monitor(spark: SparkSession, changes: DataFrame, out_dir: str, max_delay_hours: float = 24, **trigger):
-    """Count first arrivals per arrival day, and how many trail their
-    source time by more than ``max_delay_hours``; each batch stores its own
-    counts, which the reader adds up."""
-    firsts = first_arrival_stream(changes)
-    bound = int(max_delay_hours * 3600 * 1_000_000)
+def _first_arrivals(arrivals: DataFrame) -> DataFrame:
+    first = arrivals.groupBy("change_id").agg(F.min(F.struct("received_ts", "change_ts")).alias("first"))
+    return first.select("change_id", "first.*")
+
+
+def start_late_monitor(spark: SparkSession, changes: DataFrame, out_dir: str, **trigger):
+    """Store when each change of a batch first arrived."""
 
     def sink(batch: DataFrame, epoch: int) -> None:
-        late = (epoch_micros("received_ts") - epoch_micros("change_ts")) > F.lit(bound)
-        counts = batch.groupBy(F.col("received_ts").cast("date").alias("received_date")).agg(
-            F.count(F.lit(1)).alias("n_changes"), F.count(F.when(late, 1)).alias("n_late")
-        )
-        write_epoch(counts, f"{out_dir}/counts", epoch)
+        write_epoch(_first_arrivals(batch), f"{out_dir}/arrivals", epoch)
 
-    return start(firsts.writeStream.foreachBatch(sink), f"{out_dir}/_checkpoint", **trigger)
+    return start(changes.writeStream.foreachBatch(sink), f"{out_dir}/_checkpoint", **trigger)
 
 
-def read_late_monitor(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_epochs(spark, f"{out_dir}/counts", LATE_SCHEMA).groupBy("received_date").agg(
-        F.sum("n_changes").cast("long").alias("n_changes"), F.sum("n_late").cast("long").alias("n_late")
-    )
+def read_late_monitor(spark: SparkSession, out_dir: str, max_delay_hours: float = 24) -> DataFrame:
+    """Per arrival day, the changes that first arrived then and how many of them
+    trail their source time by more than ``max_delay_hours``. A copy that
+    arrived earlier counts even if a later batch brought it."""
+    firsts = _first_arrivals(read_epochs(spark, f"{out_dir}/arrivals", ARRIVALS))
+    late = (epoch_micros("received_ts") - epoch_micros("change_ts")) > F.lit(int(max_delay_hours * 3600 * 1_000_000))
+    return firsts.groupBy(F.col("received_ts").cast("date").alias("received_date")).agg(
+        F.count(F.lit(1)).alias("n_changes"), F.count_if(late).alias("n_late"))
 
 
 def stream_late_change_monitor(spark: SparkSession, data_dir: str, out_dir: str | None = None, source: str | None = None) -> DataFrame:
@@ -169,8 +114,6 @@ def stream_late_change_monitor(spark: SparkSession, data_dir: str, out_dir: str
 def outbox_for_days(t, days: list, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Outbox rows of several run dates at once (one message per run date
     and report)."""
-    if not days:
-        return None
     detail = range_detail(t, min(days), max(days), cfg).where(F.col("run_date").isin(days))
     bodies = report_bodies(detail, by=("run_date", "report_name", "recipients"), cfg=cfg)
     return address(bodies, None, cfg, run_date_col="run_date").select(*OUTBOX_COLUMNS)
@@ -183,30 +126,26 @@ def start_daily_outbox(
     """Keep the stored outbox of every run date in range equal to the
     report computed on the current visits. After each merge, only the run
     dates whose discharges changed (old or new discharge day) are
-    recomputed, and their partitions replaced; the first batch computes all
-    of them."""
+    recomputed, and their partitions replaced; the first batch, or its replay
+    after a stop, computes all of them."""
     base = tables(spark, data_dir)
     all_days = day_range(first_run, last_run)
     lo, hi = as_date(first_run), as_date(last_run)
 
-    def on_merge(before: DataFrame, after: DataFrame, first: bool, batch: DataFrame, epoch: int) -> None:
-        if first:
+    def on_merge(before: DataFrame, written: DataFrame, epoch: int) -> None:
+        if epoch == 0:
             days = all_days
         else:
-            touched = batch.select("admission_id").distinct()
-            old = before.join(touched, "admission_id", "left_semi").select("discharge_date")
-            new = after.join(touched, "admission_id", "left_semi").select("discharge_date")
+            old = before.join(written, "admission_id", "left_semi").select("discharge_date")
+            new = written.select("discharge_date")
             dates = old.unionByName(new).where(F.col("discharge_date").isNotNull()).select(
                 F.date_add("discharge_date", 1).alias("d")
             ).where(F.col("d").between(F.lit(lo), F.lit(hi))).distinct()
             days = sorted(r.d for r in dates.collect())
         if not days:
             return
-        import datetime as _dt
-
-        discharged = [d - _dt.timedelta(days=1) for d in days]
-        t = _Tables(base, current_visits(spark, f"{out_dir}/visits", discharged))
-        outbox = outbox_for_days(t, days, cfg)
+        t = _Tables(base, visits_discharged(spark, f"{out_dir}/visits", [d - dt.timedelta(days=1) for d in days]))
+        outbox = stored(outbox_for_days(t, days, cfg), "outbox")
         replace_partitions(outbox, f"{out_dir}/outbox", "run_date", days)
 
     return start_visit_upsert(
