@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnaround.operators.common import fresh_folder
+from turnaround.operators.common import fresh_folder, hadoop_path, join_spread, stored
+
+__all__ = ["BLANKS", "fresh_folder", "hadoop_path", "join_spread", "let", "read", "stored"]
 
 #: White space that separates words and is stripped from lines.
 BLANKS = " \t\n\x0b\x0c\r"
@@ -15,29 +17,7 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet")
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
-    """Write ``df`` once as Parquet in the shared folder and go on from the
-    files, so that neither a later step nor a lost executor repeats its work."""
-    path = fresh_folder(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def let(value: Column, body) -> Column:
     """``body(value)`` with ``value`` worked out once per row, even where
     ``body`` uses it inside the function of another array expression."""
     return F.transform(F.array(value), body)[0]
-
-
-def join_spread(left: DataFrame, right: DataFrame, key: list[str], share: int = 1000) -> DataFrame:
-    """Inner join on ``key`` where a few keys may hold most rows of ``left``, a
-    stored table; ``right`` has one row per key.
-
-    Fewer than ``share`` keys can each hold over 1/``share`` of the rows. Their
-    rows of ``right`` are broadcast, so theirs of ``left`` stay where they are;
-    all other keys are small and meet in an ordinary join."""
-    most = left.count() // share + 1
-    often = stored(left.groupBy(*key).count().filter(F.col("count") > most).select(*key), "common-keys")
-    hot = right.join(F.broadcast(often), key, "left_semi")
-    cold = left.join(F.broadcast(often), key, "left_anti").join(right, key)
-    return left.join(F.broadcast(hot), key).unionByName(cold)
