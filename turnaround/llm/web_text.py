@@ -8,9 +8,9 @@ becomes optional, equal neighbours fold into a repeated group, and texts become
 slots. The wrapper shows which part of the template holds the running text, and
 all pages of the host are read by it.
 
-Pages are shuffled once, by host. A task reads a host's pages as a stream and
-holds those few that the wrapper is inferred from; a host with many pages is
-dealt out to several tasks, each with a wrapper of its own.
+Pages are shuffled by host. A task reads a host's pages as a stream and holds
+those few that the wrapper is inferred from; a host with many pages is dealt out
+in parts of bounded size, each with a wrapper of its own.
 """
 
 from __future__ import annotations
@@ -26,11 +26,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnaround.llm.common import read
+from turnaround.llm.common import read, stored
 
-#: Pages that a wrapper is inferred from, parts that a large host is dealt out to,
-#: and the depth below which elements count as text of the one above.
-SAMPLE, PARTS, DEPTH = 8, 64, 60
+#: Pages that a wrapper is inferred from, pages that it is used for, on average at
+#: most, and the depth below which elements count as text of the one above.
+SAMPLE, PART, DEPTH = 8, 500, 60
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -210,11 +210,9 @@ def page_texts(pages: DataFrame) -> DataFrame:
     their url count as one host."""
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z]+://([^/?#:]+)", 1)), F.lit(""))
     own = pages.select("page_id", "url", F.col("html").cast("string").alias("html"), host.alias("_host"))
-    counts = own.groupBy("_host").count()
-    total = own.count()
-    large = [row["_host"] for row in counts.filter(F.col("count") * 4 * PARTS > total).select("_host").collect()]  # fewer than 4 * PARTS
-    part = F.when(F.col("_host").isin(large) & (F.lit(total) > 100 * PARTS), F.pmod(F.xxhash64("page_id"), F.lit(PARTS))).otherwise(0)
-    dealt = own.withColumn("_part", part).repartition("_host", "_part").sortWithinPartitions("_host", "_part", "page_id")
+    large = own.groupBy("_host").count().filter(F.col("count") > PART).select("_host", F.ceil(F.col("count") / PART).alias("_parts"))
+    part = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("_parts", F.lit(1)))
+    dealt = own.join(stored(large, "large-hosts"), "_host", "left").withColumn("_part", part).drop("_parts").repartition("_host", "_part").sortWithinPartitions("_host", "_part", "page_id")
 
     def read_pages(batches):
         rows = (row for batch in batches for row in zip(*(batch[c].to_pylist() for c in ("_host", "_part", "page_id", "url")), batch["html"]))
