@@ -22,7 +22,7 @@ def plain_ids(name, texts, end):
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_encoding_in_pieces_equals_encoding_whole_texts(name):
-    texts = [*ODD_TEXTS, "it's  we'LL\n\n\nI'd  ", "a  b c", "Ａ１ ﬁ İ", "don't--stop!!  $5.00", "﻿x​ y"]
+    texts = [*ODD_TEXTS, "it's  we'LL\n\n\nI'd  ", "a  b c", "don't--stop!!  $5.00", "a\x1cb\nc\n d\t\n e&&&", "Él está aquí: ¿Qué? Straße, ÀÉÎÕÜ!! naïve;é e\u0301. dogs' \ufb01 \ufeffx"]
     got = [np.frombuffer(encoder(tokenizer_path(name)).encode(t), "<u4").tolist() for t in texts]
     assert got == [ids[:-1] for ids in plain_ids(name, texts, 0)]
 

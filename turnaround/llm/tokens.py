@@ -11,7 +11,13 @@ _SPACE = r"\t\n\v\f\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: White space and the word after it. No token reaches from a word into the
 #: white space behind it, so texts can be encoded in these pieces.
 _PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
-_LETTERS = re.compile("[ ]?[A-Za-z]+")
+#: White space to Python only.
+_SEPARATORS = re.compile("[\x1c-\x1f]")
+#: A word of Latin letters between a line break and signs, which are tokens of their own.
+_LETTERS = re.compile(r"(\n?)([ ]?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
+#: Byte-level vocabularies write each byte as a visible character: most as the
+#: one of that number, the others as those from 256 on.
+_SHOWN = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174))}
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -32,22 +38,30 @@ class Encoder(dict):
         self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
         self.lower = self.tokenizer.normalizer is not None and self.tokenizer.normalizer.normalize_str("A") == "a"
-        first = self.tokenizer.encode(" a", add_special_tokens=False).tokens[0]
-        self.blank = first[0] if first[0] != "a" else ""
+        #: Whether a blank is part of the word behind it; else it is dropped.
+        self.blank = self.tokenizer.encode(" a", add_special_tokens=False).tokens[0][0] != "a"
 
     def __missing__(self, piece: str) -> bytes:
-        if _LETTERS.fullmatch(piece):  # one word for the model: nothing to normalise or split
-            word = piece.lower() if self.lower else piece
-            ids = [t.id for t in self.model.tokenize(word.replace(" ", self.blank))]
+        found = _LETTERS.fullmatch(piece)
+        if found and (found[1] or found[3]):
+            packed = b"".join(self[part] for part in found.groups() if part)
         else:
-            ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
+            if found:  # one word for the model: nothing to normalise or split
+                word = piece if self.blank else piece.lstrip(" ")
+                word = word.lower() if self.lower else word
+                ids = [t.id for t in self.model.tokenize(word.encode().decode("latin-1").translate(_SHOWN))]
+            else:
+                ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
+            packed = struct.pack(f"<{len(ids)}I", *ids)
         if len(self) >= self.most:
             self.clear()
-        self[piece] = packed = struct.pack(f"<{len(ids)}I", *ids)
+        self[piece] = packed
         return packed
 
     def encode(self, text: str | None) -> bytes:
-        return b"".join(map(self.__getitem__, _PIECE.findall(text or "")))
+        text = text or ""
+        pieces = _PIECE.findall(text) if self.blank or _SEPARATORS.search(text) else text.split()
+        return b"".join(map(self.__getitem__, pieces))
 
 
 @lru_cache(maxsize=2)
