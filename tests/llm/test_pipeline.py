@@ -6,7 +6,7 @@ from samples import SCHEMA, odd_documents, prose
 
 def test_each_stage_takes_its_part_away(spark, scratch_dir):
     notice = "All rights reserved by the made-up press of this test, which prints nothing at all."
-    texts = [f"{notice}\n{prose(i, 120)}" for i in range(60)] + [prose(5, 120) + " copy", "!! CLICK %% HERE 99 $$ WIN " * 40]
+    texts = [f"{notice}\n{prose(i, 120)}" for i in range(60)] + [prose(5, 120), "!! CLICK %% HERE 99 $$ WIN " * 40]
     texts += [f"!! CLICK %% HERE {i} $$ WIN " * 30 for i in range(30)] + [f"{prose(900, 60)} {prose(901, 40)} {prose(902, 60)}"]
     labels = [(i, 1, 0) for i in range(0, 60, 2)] + [(i, 0, 0) for i in range(62, 92, 2)]
     spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in enumerate(texts)], SCHEMA).write.parquet(f"{scratch_dir}/documents.parquet")

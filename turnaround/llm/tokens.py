@@ -31,7 +31,7 @@ class Encoder(dict):
     The tokenizer works out each piece once; at ``most`` pieces the memory is
     emptied. Strings that look like special tokens are ordinary text."""
 
-    def __init__(self, path: str, most: int = 500_000):
+    def __init__(self, path: str, most: int = 1_000_000):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.most = Tokenizer.from_file(path), most
