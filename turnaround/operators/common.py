@@ -57,15 +57,21 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def join_spread(left: DataFrame, right: DataFrame, key: list[str], share: int = 1000) -> DataFrame:
-    """Inner join on ``key`` where a few keys may hold most rows of ``left``, a
-    stored table; ``right`` has one row per key.
-
-    Fewer than ``share`` keys can each hold over 1/``share`` of the rows. Their
-    rows of ``right`` are broadcast, so theirs of ``left`` stay where they are;
-    all other keys are small and meet in an ordinary join."""
-    most = left.count() // share + 1
-    often = stored(left.groupBy(*key).count().filter(F.col("count") > most).select(*key), "common-keys")
+def common_keys(df: DataFrame, key: list[str], share: int = 1000) -> DataFrame:
+    """The keys that each hold over 1/``share`` of the rows: fewer than ``share``."""
+    most = df.count() // share + 1
+    return stored(df.groupBy(*key).count().filter(F.col("count") > most).select(*key), "common-keys")
+
+
+def join_spread(left: DataFrame, right: DataFrame, key: list[str], often: DataFrame | None = None) -> DataFrame:
+    """Inner join on ``key`` where a few keys may hold most rows of ``left``;
+    ``right`` has one row per key. Both are read more than once, so store what
+    is costly.
+
+    The rows of ``right`` for the :func:`common_keys` of ``left`` (``often``, if
+    known) are broadcast, so theirs of ``left`` stay where they are; all other
+    keys are small and meet in an ordinary join."""
+    often = common_keys(left, key) if often is None else often
     hot = right.join(F.broadcast(often), key, "left_semi")
     cold = left.join(F.broadcast(often), key, "left_anti").join(right, key)
     return left.join(F.broadcast(hot), key).unionByName(cold)
