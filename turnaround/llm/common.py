@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnaround.operators.common import fresh_folder, hadoop_path, join_spread, stored
+from turnaround.operators.common import common_keys, fresh_folder, hadoop_path, join_spread, stored
 
-__all__ = ["BLANKS", "fresh_folder", "hadoop_path", "join_spread", "let", "read", "stored"]
+__all__ = ["BLANKS", "common_keys", "fresh_folder", "hadoop_path", "join_spread", "let", "read", "stored"]
 
 #: White space that separates words and is stripped from lines.
 BLANKS = " \t\n\x0b\x0c\r"

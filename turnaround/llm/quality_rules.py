@@ -19,7 +19,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnaround.llm.common import BLANKS, let, read, stored
+from turnaround.llm.common import BLANKS, common_keys, join_spread, let, read, stored
 
 SYMBOLS = "#*$%&|<>"
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -115,23 +115,25 @@ def _estimate(core: DataFrame, size: int) -> DataFrame:
     return sums.select(*GROUP, *[f"m{i}" for i in range(size)], *[f"f_{i}_{j}" for i, j in pairs])
 
 
-def _with_distance(vectors: DataFrame, estimate: DataFrame, size: int) -> DataFrame:
-    return vectors.join(estimate, GROUP).withColumn("d2", _distance(size)).select(*vectors.columns, "d2")
+def _with_distance(vectors: DataFrame, estimate: DataFrame, size: int, often: DataFrame) -> DataFrame:
+    return join_spread(vectors, estimate, GROUP, often).withColumn("d2", _distance(size)).select(*vectors.columns, "d2")
 
 
 def robust_distance(vectors: DataFrame, size: int, rounds: int = 3) -> DataFrame:
     """``vectors`` (lang and source without nulls, v0, v1, ...) with ``d2``, the
     squared distance from the group's minimum-covariance-determinant estimate."""
+    often = common_keys(vectors, GROUP)  # groups that would burden one task of a join
     medians = vectors.groupBy(*GROUP).agg(*[F.percentile_approx(f"v{i}", 0.5, 10_000).alias(f"m{i}") for i in range(size)])
-    estimate = medians.select("*", *[F.lit(FLOORS[i] if i == j else 0.0).alias(f"f_{i}_{j}") for i in range(size) for j in range(i + 1)])
+    start = [F.lit(FLOORS[i] if i == j else 0.0).alias(f"f_{i}_{j}") for i in range(size) for j in range(i + 1)]
+    estimate = stored(medians.select("*", *start), "estimates")
     for _ in range(rounds):
-        far = _with_distance(vectors, estimate, size)
-        edge = far.groupBy(*GROUP).agg(F.percentile_approx("d2", CORE, 10_000).alias("edge"))
-        estimate = stored(_estimate(far.join(edge, GROUP).filter("d2 <= edge"), size), "estimates")
-    far = _with_distance(vectors, estimate, size)
-    edge = far.groupBy(*GROUP).agg(F.percentile_approx("d2", CORE, 10_000).alias("edge"))
+        far = _with_distance(vectors, estimate, size, often)
+        edge = stored(far.groupBy(*GROUP).agg(F.percentile_approx("d2", CORE, 10_000).alias("edge")), "estimates")
+        estimate = stored(_estimate(join_spread(far, edge, GROUP, often).filter("d2 <= edge"), size), "estimates")
+    far = _with_distance(vectors, estimate, size, often)
+    edge = stored(far.groupBy(*GROUP).agg(F.percentile_approx("d2", CORE, 10_000).alias("edge")), "estimates")
     # the nearest part alone looks too tight: scale to what its edge should be
-    return far.join(edge, GROUP).withColumn("d2", F.col("d2") / F.greatest(F.col("edge") / CORE_CHI2, F.lit(1.0))).drop("edge")
+    return join_spread(far, edge, GROUP, often).withColumn("d2", F.col("d2") / F.greatest(F.col("edge") / CORE_CHI2, F.lit(1.0))).drop("edge")
 
 
 def judged(docs: DataFrame, farthest: float = FARTHEST) -> DataFrame:
