@@ -64,6 +64,12 @@ def test_outliers_of_a_group_are_rejected_and_others_kept(spark):
     assert not any(r["base_failed"] for r in rows)
 
 
+def test_many_copies_of_junk_are_rejected(spark):
+    junk = shouting(1, 80).replace(" ", " #|%$ ")
+    rows = judged(documents(spark, [prose(i, 60 + i % 90) for i in range(200)] + [junk] * 100, 0)).collect()
+    assert all(r["kept"] == (r["doc_id"] < 200) for r in rows)
+
+
 def test_rules_on_an_empty_table_and_a_group_of_equal_texts(spark):
     assert judged(odd_documents(spark).limit(0)).count() == 0
     same = judged(documents(spark, [prose(1, 60)] * 9))

@@ -24,9 +24,13 @@ from turnaround.llm.common import BLANKS, common_keys, join_spread, let, read, s
 SYMBOLS = "#*$%&|<>"
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 GROUP = ["lang", "source"]
-#: Part of the documents that the estimate rests on, and the 75th percentile of
-#: the chi-squared distribution with four degrees of freedom that belongs to it.
-CORE, CORE_CHI2 = 0.75, 5.385
+#: Part of the documents that the estimate rests on, and the median of the
+#: chi-squared distribution with four degrees of freedom that belongs to it. With
+#: half of them, outliers stay out as long as they are the smaller half.
+CORE, CORE_CHI2 = 0.5, 3.357
+#: Least fall of the covariance's log determinant that counts as a change of the
+#: core: smaller ones are within the error of the approximate percentiles.
+CHANGE = 1e-3
 #: The least standard deviation of each share: smaller differences don't count.
 FLOORS = [0.06, 0.045, 0.2, 0.12]
 #: The greatest robust distance kept.
@@ -102,7 +106,8 @@ def _distance(size: int) -> Column:
 
 
 def _estimate(core: DataFrame, size: int) -> DataFrame:
-    """Mean and Cholesky factor of the covariance for each group."""
+    """Mean and Cholesky factor of the covariance for each group, and ``spread``,
+    the logarithm of its determinant."""
     pairs = [(j, i) for i, j in combinations_with_replacement(range(size), 2)]
     sums = core.groupBy(*GROUP).agg(*[F.avg(f"v{i}").alias(f"m{i}") for i in range(size)],
                                     *[F.covar_pop(f"v{i}", f"v{j}").alias(f"c_{i}_{j}") for i, j in pairs])
@@ -112,26 +117,33 @@ def _estimate(core: DataFrame, size: int) -> DataFrame:
             for k in range(j):
                 rest = rest - F.col(f"f_{i}_{k}") * F.col(f"f_{j}_{k}")
             sums = sums.withColumn(f"f_{i}_{j}", F.sqrt(F.greatest(rest, F.lit(1e-9))) if i == j else rest / F.col(f"f_{j}_{j}"))
-    return sums.select(*GROUP, *[f"m{i}" for i in range(size)], *[f"f_{i}_{j}" for i, j in pairs])
+    spread = sum((2 * F.log(f"f_{i}_{i}") for i in range(1, size)), 2 * F.log("f_0_0"))
+    return sums.select(*GROUP, *[f"m{i}" for i in range(size)], *[f"f_{i}_{j}" for i, j in pairs], spread.alias("spread"))
 
 
 def _with_distance(vectors: DataFrame, estimate: DataFrame, size: int, often: DataFrame) -> DataFrame:
     return join_spread(vectors, estimate, GROUP, often).withColumn("d2", _distance(size)).select(*vectors.columns, "d2")
 
 
-def robust_distance(vectors: DataFrame, size: int, rounds: int = 3) -> DataFrame:
+def robust_distance(vectors: DataFrame, size: int) -> DataFrame:
     """``vectors`` (lang and source without nulls, v0, v1, ...) with ``d2``, the
-    squared distance from the group's minimum-covariance-determinant estimate."""
+    squared distance from the group's minimum-covariance-determinant estimate.
+
+    The determinant falls with every step until the core stays the same, so the
+    steps end when it falls no more in any group."""
     often = common_keys(vectors, GROUP)  # groups that would burden one task of a join
     medians = vectors.groupBy(*GROUP).agg(*[F.percentile_approx(f"v{i}", 0.5, 10_000).alias(f"m{i}") for i in range(size)])
     start = [F.lit(FLOORS[i] if i == j else 0.0).alias(f"f_{i}_{j}") for i in range(size) for j in range(i + 1)]
-    estimate = stored(medians.select("*", *start), "estimates")
-    for _ in range(rounds):
+    estimate = stored(medians.select("*", *start, F.lit(float("inf")).alias("spread")), "estimates")
+    while True:
         far = _with_distance(vectors, estimate, size, often)
         edge = stored(far.groupBy(*GROUP).agg(F.percentile_approx("d2", CORE, 10_000).alias("edge")), "estimates")
-        estimate = stored(_estimate(join_spread(far, edge, GROUP, often).filter("d2 <= edge"), size), "estimates")
-    far = _with_distance(vectors, estimate, size, often)
-    edge = stored(far.groupBy(*GROUP).agg(F.percentile_approx("d2", CORE, 10_000).alias("edge")), "estimates")
+        found = _estimate(join_spread(far, edge, GROUP, often).filter("d2 <= edge"), size)
+        before = estimate.select(*GROUP, F.col("spread").alias("_before"))
+        tighter = stored(found.join(before, GROUP).filter(F.col("spread") < F.col("_before") - CHANGE).drop("_before"), "estimates")
+        if tighter.isEmpty():
+            break
+        estimate = stored(estimate.join(tighter, GROUP, "left_anti").unionByName(tighter), "estimates")
     # the nearest part alone looks too tight: scale to what its edge should be
     return join_spread(far, edge, GROUP, often).withColumn("d2", F.col("d2") / F.greatest(F.col("edge") / CORE_CHI2, F.lit(1.0))).drop("edge")
 
