@@ -70,6 +70,14 @@ def test_many_copies_of_junk_are_rejected(spark):
     assert all(r["kept"] == (r["doc_id"] < 200) for r in rows)
 
 
+def test_repeated_lines_alone_reject_a_text(spark):
+    pick = random.Random(2)
+    listed = "\n".join(pick.choice(prose(7, 20).split()) for _ in range(100))
+    last = judged(documents(spark, [prose(i, 60 + i % 90) for i in range(200)] + [listed], 0)).filter("doc_id = 200 or not kept").collect()
+    assert [(r["doc_id"], r["kept"], r["base_failed"]) for r in last] == [(200, False, False)]
+    assert last[0]["n_dup_lines"] >= 75 and last[0]["n_repeat_words"] < 10
+
+
 def test_rules_on_an_empty_table_and_a_group_of_equal_texts(spark):
     assert judged(odd_documents(spark).limit(0)).count() == 0
     same = judged(documents(spark, [prose(1, 60)] * 9))

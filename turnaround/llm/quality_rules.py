@@ -33,8 +33,9 @@ CORE, CORE_CHI2 = 0.5, 3.357
 CHANGE = 1e-3
 #: The least standard deviation of each share: smaller differences don't count.
 FLOORS = [0.06, 0.045, 0.2, 0.12]
-#: The greatest robust distance kept.
-FARTHEST = 6.0
+#: The greatest robust distance kept: the root of the 97.5th percentile of the same
+#: chi-squared distribution. Each share can exceed it alone.
+FARTHEST = 3.338
 
 
 def _words(text: Column) -> Column:
