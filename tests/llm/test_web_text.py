@@ -43,3 +43,15 @@ def test_odd_rows_and_a_large_host(spark):
     found = page_texts(pages).collect()
     assert sorted(r["text"] for r in found) == sorted(["", "a", "a", "b", *[f"text {i}" for i in range(2000)]])
     assert page_texts(pages.limit(0)).count() == 0
+
+
+def texts(spark, pages: list[str]) -> list[str]:
+    rows = [(i, "https://one.example.org/", html) for i, html in enumerate(pages)]
+    return [r["text"] for r in page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
+
+
+def test_later_pages_with_another_layout_keep_their_text(spark):
+    usual = [f"<div class='text'><p>{prose(i, 60)}</p></div><div class='end'><p>Made with care</p></div>" for i in range(30)]
+    late = [f"<div class='text'><p>{prose(100 + i, 5)}</p></div><div class='story'><p>{prose(200 + i, 80)}</p></div>" for i in range(3)]
+    want = [prose(i, 60) for i in range(30)] + [f"{prose(100 + i, 5)}\n{prose(200 + i, 80)}" for i in range(3)]
+    assert texts(spark, usual + late) == want

@@ -1,36 +1,36 @@
 """Main text of web pages, by wrappers inferred for each host.
 
-Pages of one host come from the same template. A wrapper is a regular expression
-without alternatives that matches them: elements in order, optional elements,
-repeated groups and text slots. It starts as the first page itself. Each further
-page is aligned with it; where the two differ, an element that only one side has
-becomes optional, equal neighbours fold into a repeated group, and texts become
-slots. The wrapper shows which part of the template holds the running text, and
-all pages of the host are read by it.
-
-Pages are shuffled by host. A task reads a host's pages as a stream and holds
-those few that the wrapper is inferred from; a host with many pages is dealt out
-in parts of bounded size, each with a wrapper of its own.
+Pages of one host come from the same templates. The wrapper of a host is the tree
+of all elements that its pages have. It tells for each one how much of the running
+text it holds, and whether its text is a slot, which differs from page to page, or
+part of the template, which repeats.
+
+Every page counts towards the wrapper. A page is summed up in a few numbers for
+each of its elements, and these are added up by aggregates with partial sums, so
+that a host with most pages is no heavier than others. All pages are then read by
+the wrapper of their host. An element is judged by the pages that have it, so a
+layout that only a few pages use is judged by these pages.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
-from difflib import SequenceMatcher
-from itertools import chain, groupby
+from functools import lru_cache
+from hashlib import blake2b
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnaround.llm.common import read, stored
+from turnaround.llm.common import join_spread, read, stored
 
-#: Pages that a wrapper is inferred from, pages that it is used for, on average at
-#: most, and the depth below which elements count as text of the one above.
-SAMPLE, PART, DEPTH = 8, 500, 60
+#: Pages with different texts on which an element must have the same text before it
+#: counts as part of the template; they must also be most pages of the host.
+REPEATS = 3
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -48,34 +48,42 @@ _OTHER_NAMES = set(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer "
     "header masthead menu nav navbar navigation newsletter notice notices pager pagination popup promo promotion related replies reply "
     "respond share sharing sidebar social sponsor sponsored subscribe widget".split())
+#: Kinds of elements: usual ones, those that never hold running text, those whose
+#: names say so, and those marked as the main text.
+USUAL, OTHER, NAMED, MAIN = range(4)
+_WHOLE = {"html", "body", "main", "article"}
 
 
-@dataclass
-class Element:
-    """An element of a page or wrapper. ``parts`` holds elements and, in pages,
-    texts; ``size`` counts the characters of text slots right below it."""
+def _digest(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest()) >> 2
 
-    name: str
-    parts: list = field(default_factory=list)
-    other: bool = False  # not part of the running text
-    main: bool = False
-    size: int = 0
-    optional: bool = False
-    repeated: bool = False
 
+@lru_cache(1 << 16)
+def _path(above: int, name: str) -> int:
+    """A number for the element ``name`` below another one, the same in all pages."""
+    return _digest(f"{above} {name}")
 
-def parse(page: str | None) -> Element:
-    """The block elements of a page with their texts. Missing end tags are
-    supplied, unknown ones skipped; inline tags are dropped from the text."""
-    root, text, last = Element("page"), page or "", 0
-    stack = [(root, "page")]
+
+def parse(page: str | None) -> tuple[list[tuple[int, int, int]], list[tuple[int, str]]]:
+    """The block elements of a page in order, each with the index of the one above,
+    its path and its kind, and the texts, each with the index of its element.
+
+    The first element is the page. Missing end tags are supplied, unknown ones
+    skipped; inline tags are dropped from the text."""
+    text, last = page or "", 0
+    elements, found, stack, opened = [(0, 0, USUAL)], [], [(0, "page")], Counter()
 
     def write(piece: str) -> None:
-        parts = stack[-1][0].parts
-        if parts and isinstance(parts[-1], list):
-            parts[-1].append(piece)
+        place = (stack[-1][0], len(elements))
+        if found and found[-1][0] == place:
+            found[-1][1].append(piece)
         elif piece.strip():
-            parts.append([piece])
+            found.append((place, [piece]))
+
+    def close(at: int) -> None:
+        for _, tag in stack[at:]:
+            opened[tag] -= 1
+        del stack[at:]
 
     for token in _TOKEN.finditer(text):
         write(text[last : token.start()])
@@ -85,122 +93,110 @@ def parse(page: str | None) -> Element:
         if tag == "br":
             write(" ")
         elif token["close"]:
-            at = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][1] == tag), 0)
-            if at:
-                del stack[at:]
+            if opened[tag]:
+                close(next(i for i in range(len(stack) - 1, 0, -1) if stack[i][1] == tag))
         else:
             names = " ".join(filter(None, chain.from_iterable(_NAMES.findall(token["attrs"])))).lower() if "=" in token["attrs"] else ""
-            words = set(re.split(r"[^a-z]+", names))
-            other = tag in _OTHER_TAGS or bool(words & _OTHER_NAMES)
-            if tag in _VOID or tag in _INLINE and not other:
+            words = set(re.split(r"[^a-z]+", names)) - {""}
+            kind = (OTHER if tag in _OTHER_TAGS else MAIN if tag in ("article", "main") or "main" in words and not words & _OTHER_NAMES
+                    else NAMED if tag not in _WHOLE and words & _OTHER_NAMES else USUAL)
+            if tag in _VOID or tag in _INLINE and kind not in (OTHER, NAMED):
                 continue
             if tag not in _INLINE and stack[-1][1] in _PARAGRAPHS or tag in _ENDS.get(stack[-1][1], ()):
-                stack.pop()
+                close(len(stack) - 1)
                 if tag == "tr" and stack[-1][1] == "tr":
-                    stack.pop()
-            if len(stack) > DEPTH:
-                continue
-            element = Element(" ".join([tag, *sorted(words - {""})]), other=other, main=tag in ("article", "main") or "main" in words)
-            stack[-1][0].parts.append(element)
-            stack.append((element, tag))
+                    close(len(stack) - 1)
+            above = stack[-1][0]
+            stack.append((len(elements), tag))
+            opened[tag] += 1
+            elements.append((above, _path(elements[above][1], " ".join([tag, *sorted(words)])), kind))
     write(text[last:])
-    return root
-
-
-def _joined(one: Element, two: Element) -> Element:
-    return Element(one.name, aligned(one.parts, two.parts), one.other, one.main, one.size + two.size,
-                   one.optional or two.optional, one.repeated or two.repeated)
-
-
-def folded(parts: list[Element]) -> list[Element]:
-    """Neighbours that repeat, alone or in groups of up to three, as one group."""
-    for length in (1, 2, 3):
-        out: list[Element] = []
-        for part in parts:
-            out.append(part)
-            old, new = out[-2 * length : -length], out[-length:]
-            if len(old) == length and [p.name for p in old] == [p.name for p in new]:
-                out[-2 * length :] = [_joined(a, b) for a, b in zip(old, new)]
-                for p in out[-length:]:
-                    p.repeated = True
-        parts = out
-    return parts
-
-
-def aligned(one: list[Element], two: list[Element]) -> list[Element]:
-    """The elements of both lists in order; those of one list only are optional."""
-    out: list[Element] = []
-    for same, a, b, c, d in SequenceMatcher(None, [p.name for p in one], [p.name for p in two], False).get_opcodes():
-        if same == "equal":
-            out += [_joined(x, y) for x, y in zip(one[a:b], two[c:d])]
-        else:
-            for part in one[a:b] + two[c:d]:
-                part.optional = True
-                out.append(part)
-    return folded(out)
-
-
-def template(page: Element) -> Element:
-    """A page as a wrapper: texts become slots and repeated elements groups."""
-    size = sum(len(t) for part in page.parts if isinstance(part, list) for t in part)
-    return Element(page.name, folded([template(p) for p in page.parts if isinstance(p, Element)]), page.other, page.main, size)
-
-
-def infer(pages: list[Element]) -> Element:
-    wrapper = template(pages[0])
-    for page in pages[1:]:
-        wrapper = _joined(wrapper, template(page))
-    return wrapper
-
-
-def text_size(wrapper: Element) -> int:
-    """Characters in the slots of a wrapper that may hold running text."""
-    return 0 if wrapper.other else wrapper.size + sum(map(text_size, wrapper.parts))
-
-
-def main_part(wrapper: Element) -> list[str]:
-    """Names of the elements from the page down to that with the running text:
-    the one marked as such, or else the smallest with most of all text."""
-    path, here, marked = [], wrapper, False
-    while not marked:
-        parts = [(text_size(p), p) for p in here.parts if not p.other]
-        inside = [(size, p) for size, p in parts if size and (p.main or _holds_main(p))]
-        size, best = max(inside or parts, key=lambda x: x[0], default=(0, None))
-        if best is None or not inside and (best.repeated or not best.parts or size < 0.7 * text_size(here)):
-            break
-        path.append(best.name)
-        here, marked = best, best.main
-    return path
-
-
-def _holds_main(part: Element) -> bool:
-    return not part.other and any(text_size(p) and (p.main or _holds_main(p)) for p in part.parts)
-
-
-def blocks(element: Element) -> Iterator[str]:
-    """The texts of an element in order, without those of other elements in it."""
-    for part in element.parts:
-        if isinstance(part, list):
-            yield " ".join(html.unescape("".join(part)).split())
-        elif not part.other:
-            yield from blocks(part)
-
-
-def extract(page: Element, path: list[str]) -> str:
-    """The text of all elements at the end of ``path``."""
-    found = [page]
-    for name in path:
-        found = [p for element in found for p in element.parts if isinstance(p, Element) and p.name == name]
-    return "\n".join(filter(None, chain.from_iterable(map(blocks, found))))
-
-
-def main_texts(pages: Iterator[str | None]) -> Iterator[str]:
-    """The main text of each page of one host. A page without the part that the
-    wrapper found is read by a wrapper of its own."""
-    sample = [parse(page) for _, page in zip(range(SAMPLE), pages)]
-    path = main_part(infer(sample))
-    for page in chain(sample, map(parse, pages)):
-        yield extract(page, path) or extract(page, main_part(template(page)))
+    texts = ((place[0], " ".join(html.unescape("".join(pieces)).split())) for place, pieces in found)
+    return elements, [(at, text) for at, text in texts if text]
+
+
+def summary(page: str | None) -> Iterator[tuple[int, int, bool, int, int, int]]:
+    """For each path with text: a number for the text of the whole page, the path,
+    whether its name is one of other parts, the running text that it holds, the
+    running text of the page, and a number for its text.
+
+    The running text is that marked as the main text. Marks inside of elements
+    named like other parts, such as each of the comments, count only if there are
+    no others and they hold most of the text. Without marks, all text counts."""
+    elements, texts = parse(page)
+    places = [USUAL]  # where an element lies: OTHER and MAIN as such, NAMED for no mark or one that is inside of a named element
+    marked = [False]
+    for above, _, kind in elements[1:]:
+        place = places[above]
+        places.append(place if place in (OTHER, MAIN) else kind if kind == OTHER or place == USUAL else NAMED)
+        marked.append(marked[above] or kind == MAIN)
+    texts = [(at, text) for at, text in texts if places[at] != OTHER]
+    clear = any(places[at] == MAIN for at, _ in texts)
+    inside = 2 * sum(len(t) for at, t in texts if marked[at]) > sum(len(t) for _, t in texts)
+    sizes, numbers = [0] * len(elements), [0] * len(elements)
+    for at, text in texts:
+        sizes[at] += len(text) if (places[at] == MAIN if clear else marked[at] or not inside) else 0
+        numbers[at] += _digest(text)
+    paths: dict[int, list] = {}
+    for i in range(len(elements) - 1, -1, -1):
+        above, path, kind = elements[i]
+        if numbers[i]:
+            if i:
+                sizes[above] += sizes[i]
+                numbers[above] += numbers[i]
+            if kind == NAMED or not marked[i]:
+                sums = paths.setdefault(path, [kind == NAMED, 0, 0])
+                sums[1] += sizes[i]
+                sums[2] += numbers[i]
+    for path, (named, size, number) in paths.items():
+        yield numbers[0] % (1 << 62), path, named, size, sizes[0], number % (1 << 62)
+
+
+def extract(page: str | None, holding: set[int], repeated: set[int]) -> str:
+    """The running text of a page: all but that of other parts and of the template.
+
+    ``holding`` has the paths that hold most of the running text whatever their
+    names say, ``repeated`` those whose text is part of the template. If elements
+    marked as the main text hold most of what is left, only they are read."""
+    elements, texts = parse(page)
+    gone, marked, same = [False], [False], [False]
+    for above, path, kind in elements[1:]:
+        gone.append(gone[above] or kind == OTHER or kind == NAMED and path not in holding)
+        marked.append(marked[above] or kind == MAIN)
+        same.append(not marked[-1] and (same[above] or path in repeated))
+    texts = [(at, text) for at, text in texts if not gone[at]]
+    texts = [(at, text) for at, text in texts if not same[at]] or texts
+    main = [text for at, text in texts if marked[at]]
+    return "\n".join(main if 2 * sum(map(len, main)) > sum(len(text) for _, text in texts) else [text for _, text in texts])
+
+
+def wrappers(pages: DataFrame) -> DataFrame:
+    """_host, and the paths ``_holding`` and ``_repeated`` for :func:`extract`, for
+    every host of ``pages`` (_host, html)."""
+
+    def summaries(batches):
+        for batch in batches:
+            rows = ((host.as_py(), *row) for host, page in zip(batch["_host"], batch["html"]) for row in summary(page.as_py()))
+            yield _table(list(rows), _SUMMARY)
+
+    # copies of a page say nothing about what repeats
+    rows = pages.select("_host", "html").mapInArrow(summaries, "_host string, page long, path long, named boolean, size long, total long, number long").distinct()
+    paths = stored(rows.groupBy("_host", "path").agg(
+        F.count("*").alias("pages"), (F.bool_or("named") & (2 * F.sum("size") > F.sum("total"))).alias("holding"),
+        (F.min("number") == F.max("number")).alias("repeated")), "wrappers")
+    most = paths.filter("path = 0").select("_host", F.col("pages").alias("_all"))
+    repeated = F.col("repeated") & (F.col("pages") >= REPEATS) & (2 * F.col("pages") > F.col("_all"))
+    found = paths.filter(f"holding or repeated and pages >= {REPEATS}").join(most, "_host").groupBy("_host").agg(
+        F.collect_list(F.when(F.col("holding"), F.col("path"))).alias("_holding"), F.collect_list(F.when(repeated, F.col("path"))).alias("_repeated"))
+    return stored(pages.select("_host").distinct().join(found, "_host", "left"), "wrappers")
+
+
+_SUMMARY = pa.schema([("_host", pa.string()), ("page", pa.int64()), ("path", pa.int64()), ("named", pa.bool_()), ("size", pa.int64()), ("total", pa.int64()), ("number", pa.int64())])
+_TEXTS = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("text", pa.string()), ("n_chars", pa.int64())])
+
+
+def _table(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c, k.type) for c, k in zip(list(zip(*rows)) or [[]] * len(schema), schema)], schema=schema)
 
 
 def page_texts(pages: DataFrame) -> DataFrame:
@@ -210,33 +206,20 @@ def page_texts(pages: DataFrame) -> DataFrame:
     their url count as one host."""
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z]+://([^/?#:]+)", 1)), F.lit(""))
     own = pages.select("page_id", "url", F.col("html").cast("string").alias("html"), host.alias("_host"))
-    large = own.groupBy("_host").count().filter(F.col("count") > PART).select("_host", F.ceil(F.col("count") / PART).alias("_parts"))
-    part = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("_parts", F.lit(1)))
-    dealt = own.join(stored(large, "large-hosts"), "_host", "left").withColumn("_part", part).drop("_parts").repartition("_host", "_part").sortWithinPartitions("_host", "_part", "page_id")
 
     def read_pages(batches):
-        rows = (row for batch in batches for row in zip(*(batch[c].to_pylist() for c in ("_host", "_part", "page_id", "url")), batch["html"]))
-        for _, group in groupby(rows, key=lambda row: row[:2]):
-            keys: list[tuple] = []
-
-            def texts(group=group, keys=keys):
-                for row in group:
-                    keys.append(row[2:4])
-                    yield row[4].as_py()
-
+        for batch in batches:
             out = []
-            for text in main_texts(texts()):
-                out.append((*keys.pop(0), text, len(text)))
+            for row in zip(*(batch[c] for c in ("page_id", "url", "html", "_holding", "_repeated"))):
+                page_id, url, page, holding, repeated = (value.as_py() for value in row)
+                text = extract(page, set(holding or ()), set(repeated or ()))
+                out.append((page_id, url, text, len(text)))
                 if len(out) == 500:
-                    yield _table(out)
+                    yield _table(out, _TEXTS)
                     out = []
-            yield _table(out)
-
-    def _table(rows):
-        kinds = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("text", pa.string()), ("n_chars", pa.int64())])
-        return pa.RecordBatch.from_arrays([pa.array(c, k.type) for c, k in zip(list(zip(*rows)) or [[]] * 4, kinds)], schema=kinds)
+            yield _table(out, _TEXTS)
 
-    return dealt.mapInArrow(read_pages, "page_id long, url string, text string, n_chars long")
+    return join_spread(own, wrappers(own), ["_host"]).mapInArrow(read_pages, "page_id long, url string, text string, n_chars long")
 
 
 def main_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
