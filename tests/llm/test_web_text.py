@@ -55,3 +55,9 @@ def test_later_pages_with_another_layout_keep_their_text(spark):
     late = [f"<div class='text'><p>{prose(100 + i, 5)}</p></div><div class='story'><p>{prose(200 + i, 80)}</p></div>" for i in range(3)]
     want = [prose(i, 60) for i in range(30)] + [f"{prose(100 + i, 5)}\n{prose(200 + i, 80)}" for i in range(3)]
     assert texts(spark, usual + late) == want
+
+
+def test_title_and_lead_beside_the_largest_block_stay(spark):
+    pages = [f"<body><ul><li>Home<li>News</ul><h1>Title {i}</h1><div class='lead'>{prose(i, 10)}</div><div class='story'><p>{prose(50 + i, 40)}<p>{prose(90 + i, 40)}</div></body>"
+             for i in range(5)]
+    assert texts(spark, pages) == [f"Title {i}\n{prose(i, 10)}\n{prose(50 + i, 40)}\n{prose(90 + i, 40)}" for i in range(5)]
