@@ -61,3 +61,10 @@ def test_title_and_lead_beside_the_largest_block_stay(spark):
     pages = [f"<body><ul><li>Home<li>News</ul><h1>Title {i}</h1><div class='lead'>{prose(i, 10)}</div><div class='story'><p>{prose(50 + i, 40)}<p>{prose(90 + i, 40)}</div></body>"
              for i in range(5)]
     assert texts(spark, pages) == [f"Title {i}\n{prose(i, 10)}\n{prose(50 + i, 40)}\n{prose(90 + i, 40)}" for i in range(5)]
+
+
+def test_names_of_other_parts_do_not_drop_what_holds_the_text(spark):
+    parts = "<div class='sidebar'><p>Elsewhere</p></div><section id='comments'><article><p>Nice text</p></article></section>"
+    for start, end in [("<body class='single has-sidebar'>", "</body>"), ("<body><article class='post comments-open'>", "</article></body>"),
+                       ("<body id='no-sidebar'><div class='with-sidebar'>", "</div></body>"), ("<div class='has-sidebar'><article>", "</article></div>")]:
+        assert texts(spark, [f"{start}<p>{prose(i, 40)}</p>{parts}{end}" for i in range(2)]) == [prose(i, 40) for i in range(2)]
