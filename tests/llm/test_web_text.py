@@ -68,3 +68,9 @@ def test_names_of_other_parts_do_not_drop_what_holds_the_text(spark):
     for start, end in [("<body class='single has-sidebar'>", "</body>"), ("<body><article class='post comments-open'>", "</article></body>"),
                        ("<body id='no-sidebar'><div class='with-sidebar'>", "</div></body>"), ("<div class='has-sidebar'><article>", "</article></div>")]:
         assert texts(spark, [f"{start}<p>{prose(i, 40)}</p>{parts}{end}" for i in range(2)]) == [prose(i, 40) for i in range(2)]
+
+
+def test_deep_elements_are_read_like_others(spark):
+    inner = f"<p>one</p><p>two</p><nav>Menu</nav><div class='advert'>Buy</div><p>{prose(1, 30)}</p>"
+    page = f"<article>{'<div>' * 100}{inner}{'</div>' * 100}<p>after</p></article><p>outside</p>"
+    assert texts(spark, [page]) == [f"one\ntwo\n{prose(1, 30)}\nafter"]
