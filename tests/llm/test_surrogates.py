@@ -50,3 +50,23 @@ def test_keys_differ_and_odd_rows_stay(spark):
     found = pseudonymized(odd, "key")
     assert sorted(map(str, found.select("doc_id", "text").collect())) == sorted(map(str, odd.select("doc_id", "text").collect()))
     assert found.agg(F.sum("n_replaced")).first()[0] == 0 and pseudonymized(odd.limit(0), "key").count() == 0
+
+
+def test_phone_numbers_in_all_groupings(spark):
+    numbers = ["5551234567", "+15551234567", "030 1234567", "+49 30 12345678", "01 23 45 67 89", "+33 1 23 45 67 89"]
+    rows = [r["text"] for r in pseudonymized(documents(spark, [f"call {n}, or write" for n in numbers]), "key").orderBy("doc_id").collect()]
+    for old, text in zip(numbers, rows):
+        assert old not in text and re.sub(r"\d", "0", text) == re.sub(r"\d", "0", f"call {old}, or write")
+
+
+def test_names_by_context_and_later_mentions(spark):
+    texts = ["Michael Smith came. Later Smith left, and Mr. Smith wrote.", "We met Fatima Khan there", "Dear Mr. Okonkwo, hello", "Hello Xiomara,\nthank you", "my name is Zubin Mehrotra and",
+             "See you.\nKind regards,\nOttoline Brandt", "Dear Customer, the Smith is a made-up word here"]
+    rows = pseudonymized(documents(spark, texts), "key").orderBy("doc_id").collect()
+    new = [r["text"] for r in rows]
+    first = re.fullmatch(r"\w+ (\w+) came\. Later (\w+) left, and Mr\. (\w+) wrote\.", new[0])
+    assert first and len(set(first.groups())) == 1 and first[1] != "Smith"
+    for text, names in zip(new[1:6], ["Fatima Khan", "Okonkwo", "Xiomara", "Zubin Mehrotra", "Ottoline Brandt"]):
+        assert not any(name in text for name in names.split())
+    assert new[2].startswith("Dear Mr. ") and new[6] == texts[6]
+    assert [r["n_replaced"] for r in rows] == [3, 1, 1, 1, 1, 1, 0]
