@@ -59,6 +59,13 @@ def test_components_of_documents(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted({r["component_id"] for r in rows})
 
 
+def test_different_texts_without_an_id_or_with_a_shared_one_stay(spark):
+    rows = [(None, 1), (None, 2), (None, 1), (7, 3), (7, 4), (5, 3), (8, 5), (8, 5), (9, 6)]
+    docs = spark.createDataFrame([(i, prose(seed, 80)) for i, seed in rows], "doc_id long, text string")
+    left = [(r["doc_id"], r["text"]) for r in simhash.without_near_duplicates(docs).collect()]
+    assert sorted(left, key=str) == sorted([(i, prose(seed, 80)) for i, seed in [(None, 1), (None, 2), (5, 3), (7, 4), (8, 5), (9, 6)]], key=str)
+
+
 def test_components_of_a_long_chain_and_of_nothing(spark):
     chain = spark.range(300).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert {r["root"] for r in connected_components(chain).collect()} == {0}

@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from turnaround.llm.common import join_spread, read, stored
 from turnaround.llm.components import connected_components
@@ -159,6 +160,16 @@ def near_pairs(prints: DataFrame, total: int, radius: int = 4, blocks: int = 4)
     return routed.groupBy("shard").applyInArrow(links, "a long, b long")
 
 
+def _rooted(docs: DataFrame, shingle: int, radius: int) -> tuple[DataFrame, DataFrame]:
+    """The fingerprints of ``docs``; and for each different one its least doc_id,
+    ``first``, and the ``root`` of its component."""
+    prints = stored(fingerprints(docs, shingle), "fingerprints")
+    values = stored(prints.groupBy("print").agg(F.min("doc_id").alias("first")), "fingerprints")
+    roots = connected_components(near_pairs(values, values.count(), radius))
+    joined = values.join(roots.withColumnRenamed("node", "print"), "print", "left")
+    return prints, joined.withColumn("root", F.coalesce("root", "print"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
     """doc_id, fingerprint (16 hexadecimal digits) and component_id of every row
     of ``docs`` (doc_id, text; other columns are ignored).
@@ -167,11 +178,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataF
     ``radius`` bits or fewer, itself included. Null and empty texts share the
     fingerprint zero. A null doc_id never names a component unless all its
     members have none."""
-    prints = stored(fingerprints(docs, shingle), "fingerprints")
-    values = stored(prints.groupBy("print").agg(F.min("doc_id").alias("first")), "fingerprints")
-    roots = connected_components(near_pairs(values, values.count(), radius))
-    joined = values.join(roots.withColumnRenamed("node", "print"), "print", "left")
-    joined = joined.withColumn("root", F.coalesce("root", "print"))
+    prints, joined = _rooted(docs, shingle, radius)
     least = joined.groupBy("root").agg(F.min("first").alias("component_id"))
     named = stored(joined.join(least, "root").select("print", "component_id"), "fingerprints")
     found = join_spread(prints, named, ["print"])
@@ -184,7 +191,24 @@ def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
-    """One document of each component: the one with the least doc_id. Of rows
-    that share this doc_id, one stays; without any doc_id, one does, too."""
-    first = near_duplicates(docs, shingle, radius).filter("doc_id <=> component_id").select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(first, docs["doc_id"].eqNullSafe(first["_kept"]), "left_semi").dropDuplicates(["doc_id"])
+    """One document of each component: the one with the least doc_id, or any if
+    none has one. Different texts that share a doc_id or have none all stay."""
+    prints, rooted = _rooted(docs, shingle, radius)
+    least = rooted.groupBy("root").agg(F.min(F.struct(F.col("first").isNull().alias("none"), "first", "print")).alias("least"))
+    kept = stored(least.select(F.col("least.first").alias("_kept"), F.col("least.print").alias("_print")), "fingerprints")
+    shared = stored(prints.groupBy("doc_id").count().filter("count > 1").select(F.col("doc_id").alias("_shared")), "fingerprints")
+    if shared.isEmpty():
+        return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept"]), "left_semi")
+
+    def printed(batches):
+        for batch in batches:
+            prints = np.array([fingerprint(t.as_py(), shingle) for t in batch["text"]], np.uint64).view(np.int64)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(prints, pa.int64())], names=[*batch.schema.names, "_own"])
+
+    # a doc_id of several rows doesn't tell which of them to keep, so their texts do
+    alone = kept.join(shared, kept["_kept"].eqNullSafe(shared["_shared"]), "left_anti")
+    single = docs.join(alone, docs["doc_id"].eqNullSafe(alone["_kept"]), "left_semi")
+    several = docs.join(shared, docs["doc_id"].eqNullSafe(shared["_shared"]), "left_semi")
+    several = several.mapInArrow(printed, T.StructType([*docs.schema.fields, T.StructField("_own", T.LongType())]))
+    same = several["doc_id"].eqNullSafe(kept["_kept"]) & (several["_own"] == kept["_print"])
+    return single.unionByName(several.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_own"]).drop("_own"))
