@@ -23,10 +23,10 @@ from turnaround.operators.common import stored
 _LOW_BITS = (1 << 33) - 1
 
 
-def with_position(df: DataFrame, order: list[Column], name: str = "position", within=None) -> DataFrame:
+def with_position(df: DataFrame, order: list[Column], name: str = "position", within=None, kind: str = "int") -> DataFrame:
     """Add ``name``: the row's 1-based rank in ``order``, over all rows or
     within each value of the ``within`` column(s). Give a total order for a
-    deterministic result."""
+    deterministic result, and ``kind`` "long" for more than 2**31 rows."""
     keys = [within] if isinstance(within, str) else list(within or [])
     sort = [F.col(k).asc_nulls_first() for k in keys] + list(order)
     stamped = df.repartitionByRange(*sort).sortWithinPartitions(*sort).withColumn("_stamp", F.monotonically_increasing_id())
@@ -45,5 +45,5 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position", wi
     )
     cond = [stamped["_part"] == offsets["_part"]] + [stamped[k].eqNullSafe(offsets[c]) for k, c in zip(keys, kcols)]
     joined = stamped.join(offsets, reduce(lambda a, b: a & b, cond), "inner")
-    pos = (F.col("_offset") + F.col("_local") - F.col("_first") + 1).cast("int")
+    pos = (F.col("_offset") + F.col("_local") - F.col("_first") + 1).cast(kind)
     return joined.select(*[stamped[c] for c in df.columns], pos.alias(name))
