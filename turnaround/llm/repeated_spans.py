@@ -19,7 +19,6 @@ order of these coordinates decides which occurrence is the first.
 
 from __future__ import annotations
 
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -41,19 +40,10 @@ OFTEN = 1000
 _PLACE = ["doc", "body", "start"]
 
 
-class _Words(dict):
-    """Hashes of words, remembered."""
+def word_hashes(text: bytes | None) -> np.ndarray:
+    import xxhash
 
-    def __missing__(self, word: bytes) -> int:
-        import xxhash
-
-        if len(self) > 500_000:
-            self.clear()
-        self[word] = value = xxhash.xxh64_intdigest(word)
-        return value
-
-    def of(self, text: bytes | None) -> np.ndarray:
-        return np.frombuffer(array("Q", map(self.__getitem__, (text or b"").split())), np.uint64)
+    return np.fromiter(map(xxhash.xxh64_intdigest, (text or b"").split()), np.uint64)
 
 
 def paths(words: np.ndarray, owner: np.ndarray, span: int, anchor: int) -> tuple[np.ndarray, ...]:
@@ -102,10 +92,9 @@ def cut_into_paths(docs: DataFrame, span: int, anchor: int) -> DataFrame:
     shuffle."""
 
     def cut(batches):
-        words = _Words()
         for docs, bodies, texts in _chunks(batches):
             order = sorted(range(len(texts)), key=lambda i: (docs[i], bodies[i]))
-            hashed = [words.of(texts[i]) for i in order]
+            hashed = [word_hashes(texts[i]) for i in order]
             lengths = np.array([len(h) for h in hashed])
             owner = np.repeat(np.arange(len(order)), lengths)
             meeting, check, first, size = paths(np.concatenate(hashed), owner, span, anchor)
@@ -133,10 +122,9 @@ def edges_of(docs: DataFrame, branching: DataFrame, span: int) -> DataFrame:
     """Hashes ``h`` and ``g`` and the place of every edge of some paths."""
 
     def take_apart(batches):
-        words = _Words()
         for batch in batches:
             for doc, body, text, places in zip(*(batch[c] for c in ("doc", "body", "text", "places"))):
-                hashed = words.of(text.as_py())
+                hashed = word_hashes(text.as_py())
                 starts, sizes = places.values.field("start").to_numpy(), places.values.field("size").to_numpy().astype(np.int64)
                 at = np.repeat(starts, sizes) + np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
                 h, g = run_hashes(hashed, span)[at], run_hashes(hashed ^ np.uint64(0xC2B2AE3D27D4EB4F), span)[at]

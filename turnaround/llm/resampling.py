@@ -7,10 +7,10 @@ features. Random noise, which depends on the doc_id alone, is added to the weigh
 and the highest sums are drawn: that samples documents by weight without
 replacement, the same ones in every run.
 
-A batch of texts is joined into one, with a separator behind each. One pass of a
-regular expression finds all words of it, and a search in the offsets of the texts
-tells whose they are, so that runs which reach into the next text can be left out
-before everything is counted at once.
+A batch of texts is joined into one, with a separator behind each that no text can
+hold. One pass of a regular expression finds all words and separators, and a search
+in the offsets of the separators tells whose the words are, so that runs which reach
+into the next text can be left out before everything is counted at once.
 """
 
 from __future__ import annotations
@@ -29,8 +29,10 @@ from pyspark.sql import functions as F
 from turnaround.llm.common import read, stored
 from turnaround.operators.positions import with_position
 
-#: Digits, small letters and everything beyond ASCII, in UTF-8.
-_WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
+#: A byte that UTF-8 never has.
+_END = b"\xff"
+#: Digits, small letters and everything beyond ASCII; or a separator.
+_WORD = re.compile(rb"[0-9a-z\x80-\xfe]+|\xff")
 #: Bytes of text that are joined at a time; a longer text is joined alone.
 JOINED = 1 << 21
 
@@ -38,20 +40,19 @@ JOINED = 1 << 21
 def features(texts: list[bytes], buckets: int, longest: int = 1) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The number of words of each text; and for every run of up to ``longest``
     words, the number of its text and its bucket."""
-    ends = np.cumsum([len(text) + 1 for text in texts])
-    starts, words = [], []
-    for found in _WORD.finditer(b"\0".join(texts).lower()):
-        starts.append(found.start())
-        words.append(found[0])
-    owner = np.searchsorted(ends, np.array(starts, np.int64), "right")
-    hashes, owners, places = [crc32(word) for word in words], [owner], []
-    places.append(np.array(hashes, np.int64) % buckets)
+    found, ends = _WORD.findall(b" ".join([part for text in texts for part in (text, _END)]).lower()), []
+    for _ in texts:
+        ends.append(found.index(_END, ends[-1] + 1 if ends else 0))
+    owner, word = np.searchsorted(ends, np.arange(len(found)), "left"), np.ones(len(found), bool)
+    word[ends] = False
+    hashes, owners, places = list(map(crc32, found)), [owner[word]], []
+    places.append(np.array(hashes, np.int64)[word] % buckets)
     for more in range(1, longest):
-        hashes = [crc32(b" " + word, run) for run, word in zip(hashes, words[more:])]
-        inside = owner[: len(hashes)] == owner[more:]
+        hashes = [crc32(b" " + last, run) for run, last in zip(hashes, found[more:])]
+        inside = word[more:] & (owner[: len(hashes)] == owner[more:])
         owners.append(owner[more:][inside])
         places.append(np.array(hashes, np.int64)[inside] % buckets)
-    return np.bincount(owner, minlength=len(texts)), np.concatenate(owners), np.concatenate(places)
+    return np.bincount(owner[word], minlength=len(texts)), np.concatenate(owners), np.concatenate(places)
 
 
 def _joined(batch: pa.RecordBatch) -> Iterator[tuple[int, list[bytes]]]:
