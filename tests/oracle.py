@@ -10,6 +10,7 @@ import duckdb
 
 TABLES = [
     "visits", "visit_changes", "care_orders", "patients", "doctors", "routes", "schedules", "schedule_recipients",
+    "message_log",
 ]
 
 

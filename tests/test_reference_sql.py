@@ -4,7 +4,7 @@ on the smallest data set and on the copy with nulls and repeated keys."""
 import pytest
 
 import oracle
-from turnaround.plans import analysis, discharge, feeds, orders, recipients, visits
+from turnaround.plans import analysis, audit, corrections, discharge, feeds, orders, recipients, visits, waiting
 from turnaround.streaming import orders as stream_orders
 from turnaround.streaming import visits as stream_visits
 
@@ -72,6 +72,10 @@ CASES = {
     "length_of_stay_mismatch": (visits.length_of_stay_mismatch, visits.LENGTH_OF_STAY_MISMATCH_SQL),
     "repeat_discharge_patients": (analysis.repeat_discharge_patients, analysis.REPEAT_DISCHARGE_PATIENTS_SQL),
     "turnaround_by_order_hour": (analysis.turnaround_by_order_hour, analysis.TURNAROUND_BY_ORDER_HOUR_SQL),
+    "discharge_corrections": (corrections.discharge_corrections, corrections.DISCHARGE_CORRECTIONS_SQL),
+    "awaiting_discharge": (waiting.awaiting_discharge, waiting.AWAITING_DISCHARGE_SQL),
+    "orders_holding_up_discharge": (waiting.orders_holding_up_discharge, waiting.ORDERS_HOLDING_UP_DISCHARGE_SQL),
+    "report_delivery_audit": (audit.report_delivery_audit, audit.REPORT_DELIVERY_AUDIT_SQL),
     "rank_discharge_orders": (discharge.rank_discharge_orders, discharge.RANK_DISCHARGE_ORDERS_SQL),
     "estimated_order_to_discharge_minutes": (
         discharge.estimated_order_to_discharge_minutes, discharge.ESTIMATED_ORDER_TO_DISCHARGE_MINUTES_SQL),

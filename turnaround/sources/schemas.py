@@ -36,6 +36,8 @@ ROUTES = _schema(("station", _S), ("report_name", _S), ("recipients", _S))
 SCHEDULES = _schema(("id", _L), ("project_code", _S), ("enabled", _I))
 SCHEDULE_RECIPIENTS = _schema(("schedule_id", _L), ("recipient", _S))
 
+MESSAGE_LOG = _schema(("log_id", _L), ("run_date", _D), ("report_name", _S), ("event", _S), ("recipient", _S), ("logged_ts", _TS))
+
 SCHEMAS = {
     "visits": VISITS,
     "visit_changes": VISIT_CHANGES,
@@ -45,4 +47,5 @@ SCHEMAS = {
     "routes": ROUTES,
     "schedules": SCHEDULES,
     "schedule_recipients": SCHEDULE_RECIPIENTS,
+    "message_log": MESSAGE_LOG,
 }
