@@ -4,7 +4,8 @@ on the smallest data set and on the copy with nulls and repeated keys."""
 import pytest
 
 import oracle
-from turnaround.plans import analysis, audit, corrections, discharge, feeds, orders, recipients, visits, waiting
+from turnaround.plans import analysis, audit, corrections, digest, discharge, feeds, orders, recipients, stays, visits, waiting
+from turnaround.streaming import alerts
 from turnaround.streaming import orders as stream_orders
 from turnaround.streaming import visits as stream_visits
 
@@ -75,6 +76,13 @@ CASES = {
     "discharge_corrections": (corrections.discharge_corrections, corrections.DISCHARGE_CORRECTIONS_SQL),
     "awaiting_discharge": (waiting.awaiting_discharge, waiting.AWAITING_DISCHARGE_SQL),
     "orders_holding_up_discharge": (waiting.orders_holding_up_discharge, waiting.ORDERS_HOLDING_UP_DISCHARGE_SQL),
+    "discharge_comment_words": (waiting.discharge_comment_words, waiting.DISCHARGE_COMMENT_WORDS_SQL),
+    "discharge_wait_curve": (waiting.discharge_wait_curve, waiting.DISCHARGE_WAIT_CURVE_SQL),
+    "patient_episodes": (stays.patient_episodes, stays.PATIENT_EPISODES_SQL),
+    "bucketed_care_orders": (orders.bucketed_care_orders, orders.BUCKETED_CARE_ORDERS_SQL),
+    "overdue_discharge_alerts": (alerts.overdue_discharge_alerts, alerts.OVERDUE_DISCHARGE_ALERTS_SQL),
+    "outbox_resend": (audit.outbox_resend, audit.OUTBOX_RESEND_SQL),
+    "weekly_discharge_digest": (digest.weekly_discharge_digest, digest.WEEKLY_DISCHARGE_DIGEST_SQL),
     "report_delivery_audit": (audit.report_delivery_audit, audit.REPORT_DELIVERY_AUDIT_SQL),
     "rank_discharge_orders": (discharge.rank_discharge_orders, discharge.RANK_DISCHARGE_ORDERS_SQL),
     "estimated_order_to_discharge_minutes": (

@@ -3,6 +3,8 @@ the status mix of discharge orders."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,9 @@ from turnaround.config import DEFAULT, ReportConfig
 from turnaround.functions.clock import date_text, dotted_time
 from turnaround.functions.predicates import normalized_code
 from turnaround.operators.cohort import cohort
+from turnaround.operators.common import stable_folder
 from turnaround.operators.orders import discharge_name_test, qualifying_status_test
+from turnaround.sources.bucketed import store_by_key
 from turnaround.sources.tables import tables
 
 
@@ -71,6 +75,16 @@ def discharge_order_status_mix(spark: SparkSession, data_dir: str, cfg: ReportCo
     )
 
 
+def bucketed_care_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None, buckets: int = 64) -> DataFrame:
+    """Store every order once, by admission, and return the stored orders.
+
+    Jobs that join this table to visits, or count per admission, don't have to
+    regroup the largest table each time. Nothing but copies is left out."""
+    path = out_dir or stable_folder(spark, "bucketed_care_orders", data_dir)
+    name = "care_orders_" + hashlib.sha1(path.encode()).hexdigest()[:12]
+    return store_by_key(unique_orders(tables(spark, data_dir).care_orders), name, path, "admission_id", buckets)
+
+
 # ---------------------------------------------------------------- reference SQL
 
 ORDER_TIMESTAMP_PARTS_SQL = """
@@ -111,3 +125,5 @@ FROM care_orders o JOIN c ON o.admission_id = c.admission_id AND o.patient_id =
 WHERE rtrim(substr(upper(o.order_name), 1, 19), ' ') = 'DISCHARGE PATIENT'
 GROUP BY ALL
 """
+
+BUCKETED_CARE_ORDERS_SQL = "SELECT DISTINCT * FROM care_orders"
