@@ -2,7 +2,7 @@
 no Cartesian product, top-k per group limited before the shuffle."""
 
 import oracle
-from turnaround.plans import analysis, discharge
+from turnaround.plans import analysis, discharge, feeds
 
 
 def _plan(df):
@@ -54,3 +54,8 @@ def test_day_orders_are_reduced_by_broadcast_keys(spark):
     plan = _plan(discharge.discharge_detail(spark, data))
     semi = [line for line in plan.split("\n") if "Join LeftSemi" in line or "Join  LeftSemi" in line]
     assert semi and all("BroadcastHashJoin" in line for line in semi)
+
+
+def test_merged_visits_are_read_without_a_shuffle(spark, scratch_dir):
+    plan = _plan(feeds.merge_visit_changes(spark, oracle.data_dir("sf0.001"), scratch_dir))
+    assert "BroadcastHashJoin LeftAnti" in plan and "hashpartitioning" not in plan

@@ -108,7 +108,7 @@ def merge_batch(spark: SparkSession, table: str, visits: DataFrame, changes: Dat
 
 def read_visit_table(spark: SparkSession, table: str) -> DataFrame:
     """The current visits of a stored visit table."""
-    return ch.visible(deltas.current(deltas.read_rows(spark, table, VISIT_STATE_SCHEMA), "admission_id"))
+    return ch.visible(deltas.current_table(spark, table, VISIT_STATE_SCHEMA, "admission_id"))
 
 
 def merge_visit_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from turnaround.operators.common import hadoop_path
+from turnaround.operators.common import hadoop_path, stored
 
 
 def committed(spark: SparkSession, folder: str, prefix: str) -> list[int]:
@@ -56,21 +56,25 @@ def write_delta(df: DataFrame, table: str, epoch: int) -> None:
     df.write.mode("overwrite").parquet(delta_path(table, epoch))
 
 
-def read_rows(spark: SparkSession, table: str, schema: T.StructType, before: int | None = None) -> DataFrame | None:
-    """All stored rows visible to batch ``before`` (all committed rows when
-    None), each with ``_epoch``: the newest base not after ``before`` and
-    the deltas from that base up to ``before``."""
+def _base_and_deltas(spark: SparkSession, table: str, schema: T.StructType, before: int | None) -> tuple[DataFrame, DataFrame | None] | None:
     bases = [b for b in committed(spark, f"{table}/base", "next") if before is None or b <= before]
     if not bases:
         return None
     nxt = bases[-1]
     deltas = [e for e in committed(spark, f"{table}/delta", "epoch") if e >= nxt and (before is None or e < before)]
-    rows = spark.read.schema(schema).parquet(base_path(table, nxt)).withColumn("_epoch", F.lit(nxt - 1).cast("long"))
-    if deltas:
-        d = spark.read.schema(schema).parquet(*[delta_path(table, e) for e in deltas])
-        d = d.withColumn("_epoch", F.regexp_extract(F.input_file_name(), r"epoch=(\d+)", 1).cast("long"))
-        rows = rows.unionByName(d)
-    return rows
+    base = spark.read.schema(schema).parquet(base_path(table, nxt)).withColumn("_epoch", F.lit(nxt - 1).cast("long"))
+    if not deltas:
+        return base, None
+    d = spark.read.schema(schema).parquet(*[delta_path(table, e) for e in deltas])
+    return base, d.withColumn("_epoch", F.regexp_extract(F.input_file_name(), r"epoch=(\d+)", 1).cast("long"))
+
+
+def read_rows(spark: SparkSession, table: str, schema: T.StructType, before: int | None = None) -> DataFrame | None:
+    """All stored rows visible to batch ``before`` (all committed rows when
+    None), each with ``_epoch``: the newest base not after ``before`` and
+    the deltas from that base up to ``before``."""
+    found = _base_and_deltas(spark, table, schema, before)
+    return found and (found[0] if found[1] is None else found[0].unionByName(found[1]))
 
 
 def current(rows: DataFrame, key: str) -> DataFrame:
@@ -81,6 +85,18 @@ def current(rows: DataFrame, key: str) -> DataFrame:
     return picked.select(key, *[F.col("r")[c].alias(c) for c in cols])
 
 
+def current_table(spark: SparkSession, table: str, schema: T.StructType, key: str, before: int | None = None) -> DataFrame:
+    """The current row of every key. The base has one row per key already, so only
+    the deltas are reduced to that, and the base gives way where they have the key.
+    It isn't shuffled unless the deltas have very many keys."""
+    base, deltas = _base_and_deltas(spark, table, schema, before)
+    base = base.drop("_epoch")
+    if deltas is None:
+        return base
+    altered = stored(current(deltas, key), "deltas")
+    return base.join(altered.select(key), key, "left_anti").unionByName(altered)
+
+
 def compact(spark: SparkSession, table: str, schema: T.StructType, key: str, next_epoch: int) -> None:
     """Fold everything before batch ``next_epoch`` into a new base."""
-    write_base(current(read_rows(spark, table, schema, before=next_epoch), key), table, next_epoch)
+    write_base(current_table(spark, table, schema, key, before=next_epoch), table, next_epoch)
