@@ -70,3 +70,20 @@ def test_names_by_context_and_later_mentions(spark):
         assert not any(name in text for name in names.split())
     assert new[2].startswith("Dear Mr. ") and new[6] == texts[6]
     assert [r["n_replaced"] for r in rows] == [3, 1, 1, 1, 1, 1, 0]
+
+
+def test_short_names_that_the_corpus_is_full_of(spark):
+    names = [f"{a}{b}" for a in "ABCDEFGHIJKLMNOPQRST" for b in "abcdefghijklmnopqrst"]
+    addresses = [f"{a}@{b}.org" for a in "abcdefghijklmnopqrstuvwxyz" for b in "abcdefghijklmnopqrstu"]
+    rows = surrogates.surrogates(spark.createDataFrame([(e,) for e in names + addresses], "entity string"), "key").collect()
+    made = {r["surrogate"] for r in rows}
+    assert len(made) == len(rows) == 400 + len(addresses) and not made & {*names, *addresses}
+    assert all(re.fullmatch("[A-Z][a-z]{1,9}", r["surrogate"]) for r in rows if r["type"] == "name")
+
+
+def test_long_internet_addresses(spark):
+    texts = ["from 2001:db8:85a3:0:0:8a2e:370:7334 to", "from fe80::1ff:fe23:4567:890a to", "at 12:30:45, std::dec or abc::def"]
+    rows = [r["text"] for r in pseudonymized(documents(spark, texts), "key").orderBy("doc_id").collect()]
+    for old, new in zip(texts[:2], rows):
+        assert old != new and re.sub("[0-9a-f]", "0", old[5:-3]) == re.sub("[0-9a-f]", "0", new[5:-3])
+    assert rows[2] == texts[2]

@@ -21,6 +21,7 @@ itself holds, draw again until none do. Everything is built from SQL functions.
 
 from __future__ import annotations
 
+import secrets
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -53,6 +54,8 @@ _NOBODY = rf"(?!(?:{_TITLES}|Sir|Sirs|Madam|All|Team|Customer|Customers|Friend|F
 PATTERNS = {
     "email": r"[\p{L}\p{N}_%+-][\p{L}\p{N}._%+-]*+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
     "secret": r"(?<![\p{L}\p{N}])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{32,}+",
+    "ipv6": r"(?<![\p{L}\p{N}:.])(?=[A-Fa-f:]*\d)(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}"
+            r"|(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6})(?![\p{L}\p{N}:])",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
     "card": r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
     "phone": r"(?<![\p{L}\p{N}])(?:"
@@ -69,7 +72,7 @@ PATTERNS = {
 }
 ANY = "|".join(PATTERNS.values())
 #: A cheap necessary condition for any of them.
-_HINT = rf"@|\d[\d.()/ -]{{6}}|(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{{32}}|{PATTERNS['name']}"
+_HINT = rf"@|[0-9A-Fa-f]:[0-9A-Fa-f]{{0,4}}:[0-9A-Fa-f]|\d[\d.()/ -]{{6}}|(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{{32}}|{PATTERNS['name']}"
 #: Types by the entity alone, without what stands around it.
 _ALONE = PATTERNS | {"name": r"\p{Lu}[\p{L}'’. -]*"}
 
@@ -79,17 +82,28 @@ def entity_type(entity: Column) -> Column:
 
 
 def _drawn(key: str, turn: Column, kind: Column, entity: Column) -> Column:
-    """The surrogate that ``key`` gives an entity in a turn."""
+    """The surrogate that ``key`` gives an entity in a turn. Every third turn makes
+    names, addresses and phone numbers longer by one character, as a corpus may hold
+    all that are as short as the entity."""
     seed = F.concat_ws("\x1f", F.lit(key), kind, turn.cast("string"), F.lower(entity))
     number = lambda i: F.pmod(F.xxhash64(F.sha2(seed, 256), i), F.lit(1 << 31))
     pick = lambda chars, i: F.substring(F.lit(chars), (number(i) % len(chars) + 1).cast("int"), F.lit(1))
     digits, upper, lower = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
     large, small = "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЭЮЯ", "абвгдежзиклмнопрстуфхцчшыэюя"
+    # vowels and consonants stay such in names, so that these can be read like others
+    latin, cyrillic = ("aeiou", "bdfghklmnprstvz"), ("аеиоу", "бвгдзклмнпрстф")
+    longer = lambda *chars: F.left(F.concat(*[pick(chars[i % len(chars)], F.lit(-2 - i)) for i in range(12)]), F.floor(turn / 3).cast("int"))
     country = F.length(F.regexp_extract(entity, r"^\+\d{1,3}", 0))  # a phone number stays in its country
 
+    def letter(c: Column, i: Column, vowels: str, consonants: str) -> Column:
+        small = F.when(F.contains(F.lit("aeiouyäöüéèáàíóúаеиоуыэюяё"), F.lower(c)), pick(vowels, i)).otherwise(pick(consonants, i))
+        return F.when(c == F.lower(c), small).otherwise(F.upper(small))
+
     def char(c: Column, i: Column) -> Column:
-        hexadecimal = (kind == "secret") & F.regexp_like(entity, F.lit("^[0-9a-f]+$"))
-        return (F.when((kind == "phone") & ((i < country) | (i == 0) & (c == "0")), c)
+        hexadecimal = (kind == "ipv6") | (kind == "secret") & F.regexp_like(entity, F.lit("^[0-9a-f]+$"))
+        return (F.when(c == ":", c).when((kind == "name") & F.regexp_like(c, F.lit(r"\p{IsCyrillic}")), letter(c, i, *cyrillic))
+                .when((kind == "name") & F.regexp_like(c, F.lit(r"\p{L}")), letter(c, i, *latin))
+                .when((kind == "phone") & ((i < country) | (i == 0) & (c == "0")), c)
                 .when(F.regexp_like(c, F.lit(r"\d")), F.when(hexadecimal, pick("0123456789abcdef", i)).when(i == 0, pick(digits[1:], i)).otherwise(pick(digits, i)))
                 .when(hexadecimal, pick("0123456789abcdef", i))
                 .when(F.regexp_like(c, F.lit(r"\p{IsCyrillic}")), F.when(c == F.lower(c), pick(small, i)).otherwise(pick(large, i)))
@@ -109,11 +123,14 @@ def _drawn(key: str, turn: Column, kind: Column, entity: Column) -> Column:
         return F.filter(ends, lambda c: F.call_function("luhn_check", F.regexp_replace(c, "[ -]", "")))[0]
 
     right = F.call_function("luhn_check", F.regexp_replace(entity, "[ -]", ""))
+    ending = F.when(F.regexp_like(entity, F.lit(r"\p{IsCyrillic}$")), longer(*cyrillic)).otherwise(longer(*latin))
+    whole = F.when(F.contains(entity, F.lit(" ")), F.concat(named, spelled(F.substr(entity, F.length(first) + 1)))).otherwise(spelled(entity))
     return (F.when(kind == "ip", octets)
-            .when((kind == "name") & F.contains(entity, F.lit(" ")), F.concat(named, spelled(F.substr(entity, F.length(first) + 1))))
+            .when(kind == "name", F.concat(whole, ending))
+            .when(kind == "phone", F.concat(spelled(entity), longer(digits)))
             .when((kind == "card") & right, let(spelled(entity), checked))
             # a top-level domain that is reserved, so that the address can't be anyone's
-            .when(kind == "email", F.concat(spelled(F.regexp_extract(entity, r"^(.*)\.", 1)), F.lit(".example")))
+            .when(kind == "email", F.concat(longer(lower), spelled(F.regexp_extract(entity, r"^(.*)\.", 1)), F.lit(".example")))
             .otherwise(spelled(entity)))
 
 
@@ -152,7 +169,8 @@ def _with_mentions(piece: Column, people: Column, word: Column) -> Column:
 
 
 def pseudonymized(docs: DataFrame, key: str) -> DataFrame:
-    """``docs`` with all personal data in ``text`` replaced, and ``n_replaced``.
+    """``docs`` with all personal data in ``text`` replaced, and ``n_replaced``, also
+    in place of a column of that name.
 
     Texts without any, null texts and all other columns stay as they are."""
     own = [c for c in docs.columns if c != "n_replaced"]
@@ -179,6 +197,7 @@ def pseudonymized(docs: DataFrame, key: str) -> DataFrame:
     return same.select(*own, "n_replaced").unionByName(changed.select(*own, "n_replaced"))
 
 
-def documents_without_personal_data(spark: SparkSession, data_dir: str, key: str = "change-me") -> DataFrame:
-    """Every document's text with surrogates for personal data."""
-    return pseudonymized(read(spark, data_dir, "documents").select("doc_id", "text"), key)
+def documents_without_personal_data(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
+    """Every document's text with surrogates for personal data. Runs with the same
+    ``key`` give the same surrogates; without one, each run draws its own."""
+    return pseudonymized(read(spark, data_dir, "documents").select("doc_id", "text"), key or secrets.token_hex(32))
