@@ -26,12 +26,18 @@ def common_prefix(one: Column, other: Column) -> Column:
     return F.least(F.when(differs == 0, F.size(alike)).otherwise(differs - 1), shorter).cast("int")
 
 
+def _plain(text: Column) -> Column:
+    """``text`` with a blank inside of what would begin a mark, so that no text can
+    end its turn or begin another one."""
+    return F.replace(text, F.lit(OPEN), F.lit(" ".join(OPEN)))
+
+
 def _head(turn: Column) -> Column:
-    return F.concat(F.lit(OPEN), F.coalesce(turn["role"], F.lit("user")), F.lit(MIDDLE))
+    return F.concat(F.lit(OPEN), _plain(F.coalesce(turn["role"], F.lit("user"))), F.lit(MIDDLE))
 
 
 def _body(turn: Column) -> Column:
-    return F.concat(F.coalesce(turn["text"], F.lit("")), F.lit(CLOSE))
+    return F.concat(_plain(F.coalesce(turn["text"], F.lit(""))), F.lit(CLOSE))
 
 
 def rendered(turns: Column) -> Column:
