@@ -74,3 +74,13 @@ def test_deep_elements_are_read_like_others(spark):
     inner = f"<p>one</p><p>two</p><nav>Menu</nav><div class='advert'>Buy</div><p>{prose(1, 30)}</p>"
     page = f"<article>{'<div>' * 100}{inner}{'</div>' * 100}<p>after</p></article><p>outside</p>"
     assert texts(spark, [page]) == [f"one\ntwo\n{prose(1, 30)}\nafter"]
+
+
+def test_a_page_in_a_form_keeps_its_text(spark):
+    pages = [f"<body><form id='aspnetForm'><div><p>{prose(i, 50)}</p></div></form><form><p>Search here</p></form></body>" for i in range(3)]
+    assert texts(spark, pages) == [prose(i, 50) for i in range(3)]
+
+
+def test_a_short_article_with_a_header_is_read_alone(spark):
+    pages = [f"<header>Site</header><div><p>{prose(i, 90)}</p></div><article><header><h1>Title {i}</h1></header><p>{prose(50 + i, 9)}</p><footer>{i}</footer></article>" for i in range(3)]
+    assert texts(spark, pages) == [f"Title {i}\n{prose(50 + i, 9)}" for i in range(3)]

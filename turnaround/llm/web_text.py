@@ -43,7 +43,7 @@ _VOID = set("area base br col embed hr img input link meta param source track wb
 _PARAGRAPHS = set("p h1 h2 h3 h4 h5 h6".split())
 #: An open element of the first kind ends where one of the others begins.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
-_OTHER_TAGS = set("head nav header footer aside form menu dialog object".split())
+_OTHER_TAGS = set("head nav header footer aside menu dialog object".split())
 _OTHER_NAMES = set(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer "
     "header masthead menu nav navbar navigation newsletter notice notices pager pagination popup promo promotion related replies reply "
@@ -98,7 +98,10 @@ def parse(page: str | None) -> tuple[list[tuple[int, int, int]], list[tuple[int,
         else:
             names = " ".join(filter(None, chain.from_iterable(_NAMES.findall(token["attrs"])))).lower() if "=" in token["attrs"] else ""
             words = set(re.split(r"[^a-z]+", names)) - {""}
-            kind = (OTHER if tag in _OTHER_TAGS else MAIN if tag in ("article", "main") or "main" in words and not words & _OTHER_NAMES
+            if opened["article"]:  # its header is the headline
+                words.discard("header")
+            # some sites have the whole page in a form
+            kind = (NAMED if tag == "form" else OTHER if tag in _OTHER_TAGS and not (tag == "header" and opened["article"]) else MAIN if tag in ("article", "main") or "main" in words and not words & _OTHER_NAMES
                     else NAMED if tag not in _WHOLE and words & _OTHER_NAMES else USUAL)
             if tag in _VOID or tag in _INLINE and kind not in (OTHER, NAMED):
                 continue
@@ -156,8 +159,8 @@ def extract(page: str | None, holding: set[int], repeated: set[int]) -> str:
     """The running text of a page: all but that of other parts and of the template.
 
     ``holding`` has the paths that hold most of the running text whatever their
-    names say, ``repeated`` those whose text is part of the template. If elements
-    marked as the main text hold most of what is left, only they are read."""
+    names say, ``repeated`` those whose text is part of the template. If some of what is left
+    is marked as the main text, only that is read."""
     elements, texts = parse(page)
     gone, marked, same = [False], [False], [False]
     for above, path, kind in elements[1:]:
@@ -166,8 +169,7 @@ def extract(page: str | None, holding: set[int], repeated: set[int]) -> str:
         same.append(not marked[-1] and (same[above] or path in repeated))
     texts = [(at, text) for at, text in texts if not gone[at]]
     texts = [(at, text) for at, text in texts if not same[at]] or texts
-    main = [text for at, text in texts if marked[at]]
-    return "\n".join(main if 2 * sum(map(len, main)) > sum(len(text) for _, text in texts) else [text for _, text in texts])
+    return "\n".join([text for at, text in texts if marked[at]] or [text for _, text in texts])
 
 
 def wrappers(pages: DataFrame) -> DataFrame:
