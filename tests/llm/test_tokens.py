@@ -11,20 +11,31 @@ from samples import ODD_TEXTS, documents, odd_documents, prose
 from turnaround.llm.packing import fullest, pack, pieces, places
 from turnaround.llm.common import stored
 from turnaround.llm.token_store import from_planes, read_documents, to_planes, write_store
-from turnaround.llm.tokens import encoder, tokenizer_path
+from turnaround.llm.tokens import _Memory, encoder, tokenizer_path
 
 
-def plain_ids(name, texts, end):
+def plain_ids(name, texts, end, specials=True):
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = not specials
     return [[*e.ids, end] for e in tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
 
 
+@pytest.mark.parametrize("specials", [True, False])
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_encoding_in_pieces_equals_encoding_whole_texts(name):
+def test_encoding_in_pieces_equals_encoding_whole_texts(name, specials):
     texts = [*ODD_TEXTS, "it's  we'LL\n\n\nI'd  ", "a  b c", "don't--stop!!  $5.00", "a\x1cb\nc\n d\t\n e&&&", "Él está aquí: ¿Qué? Straße, ÀÉÎÕÜ!! naïve;é e\u0301. dogs' \ufb01 \ufeffx"]
-    got = [np.frombuffer(encoder(tokenizer_path(name)).encode(t), "<u4").tolist() for t in texts]
-    assert got == [ids[:-1] for ids in plain_ids(name, texts, 0)]
+    texts += ["One line, 12 words.\nNext line: (it's here)\n- 3rd", "a\n\nb", "a \nb", "a\n b", "a\u00a0 b", "a\n", "\na", " a", "a <|endoftext|>  b", "[UNK] x", "x\ty"]
+    got = [np.frombuffer(encoder(tokenizer_path(name), specials).encode(t), "<u4").tolist() for t in texts]
+    assert got == [ids[:-1] for ids in plain_ids(name, texts, 0, specials)]
+
+
+def test_memory_keeps_what_was_used_lately():
+    made = []
+    memory = _Memory(lambda key: made.append(key) or key.encode(), 8)
+    for i in range(40):
+        assert memory["often"] == b"often" and memory[str(i)] == str(i).encode()
+        assert len(memory) + len(memory.before) <= 8
+    assert made.count("often") == 1 and len(made) == 41
 
 
 def packed(spark, docs, capacity):
@@ -44,6 +55,13 @@ def test_packing_keeps_every_id_and_fills_sequences(spark):
     assert found["sequence_id"].nunique() <= math.ceil(sum(map(len, want)) / 256) + 1
 
 
+def test_full_pieces_are_sequences_by_themselves(spark):
+    found = packed(spark, documents(spark, [prose(i, 400) for i in range(5)] + [prose(1, 400)] * 3), 64)
+    full = found[found["length"] == 64]
+    assert len(full) > 50 and full["sequence_id"].is_unique and (full["offset"] == 0).all()
+    assert not set(full["sequence_id"]) & set(found[found["length"] < 64]["sequence_id"])
+
+
 def test_fullest_combination_equals_trying_all():
     rng = np.random.default_rng(0)
     for _ in range(200):

@@ -99,30 +99,34 @@ def places(counts: np.ndarray) -> tuple[dict[int, np.ndarray], int]:
 def pack(cut: DataFrame, capacity: int = 2048) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to stored :func:`pieces`; the pieces
     of a sequence follow one another from offset 0. Other columns stay."""
+    # a full piece is a sequence by itself, numbered below zero where it lies
+    full = cut.filter(F.col("length") == capacity).withColumns({
+        "sequence_id": -1 - F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")})
     group = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(GROUPS)).cast("int")
-    cut = cut.withColumn("_group", group)
-    sizes = cut.groupBy("_group", "length").count().toPandas()  # GROUPS * capacity rows at most
+    rest = cut.filter(F.col("length") < capacity).withColumn("_group", group)
+    sizes = rest.groupBy("_group", "length").count().toPandas()  # GROUPS * capacity rows at most
     counts = np.zeros((GROUPS, capacity + 1), np.int64)
     counts[sizes["_group"], sizes["length"]] = sizes["count"]
     before = np.cumsum(counts, axis=0) - counts
     table, _ = places(counts.sum(axis=0))
+    own, names = cut.columns, full.columns
 
     def place(batches):
-        for rows in batches:
-            rank = before[rows["_group"], rows["length"]] + rows["_rank"].to_numpy() - 1
-            lengths, sequence, offset = rows["length"].to_numpy(), np.empty(len(rows), np.int64), np.empty(len(rows), np.int64)
+        for batch in batches:
+            lengths = batch["length"].to_numpy()
+            rank = before[batch["_group"].to_numpy(), lengths] + batch["_rank"].to_numpy() - 1
+            sequence, offset = np.empty(len(lengths), np.int64), np.empty(len(lengths), np.int64)
             order = np.argsort(lengths, kind="stable")
-            for at in np.split(order, np.flatnonzero(np.diff(lengths[order])) + 1) if len(rows) else []:
+            for at in np.split(order, np.flatnonzero(np.diff(lengths[order])) + 1) if len(lengths) else []:
                 n = int(lengths[at[0]])
                 first, per, begin, shift = table[n][np.searchsorted(table[n][:, 0], rank[at], "right") - 1].T
                 sequence[at] = begin + (rank[at] - first) // per
                 offset[at] = shift + (rank[at] - first) % per * n
-            yield rows.drop(columns=["_group", "_rank"]).assign(sequence_id=sequence, offset=offset)
+            yield pa.RecordBatch.from_arrays([*[batch[c] for c in own], pa.array(sequence), pa.array(offset)], names=names)
 
-    numbered = cut.withColumn("_rank", F.row_number().over(
+    numbered = rest.withColumn("_rank", F.row_number().over(
         Window.partitionBy("_group", "length").orderBy("doc_id", "piece", "ids_crc32")))
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in cut.drop("_group").schema)
-    return numbered.mapInPandas(place, f"{schema}, sequence_id long, offset long")
+    return numbered.mapInArrow(place, full.schema).unionByName(full)
 
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer: str | None = None, capacity: int = 2048) -> DataFrame:

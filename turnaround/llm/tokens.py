@@ -25,46 +25,83 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class Encoder(dict):
-    """Maps a piece of text to its ids as little-endian 32-bit integers.
+class _Memory(dict):
+    """Remembers what ``make`` gives for each key. When ``most`` keys are held, those
+    not used since the last time are forgotten."""
 
-    The tokenizer works out each piece once; at ``most`` pieces the memory is
-    emptied. Strings that look like special tokens are ordinary text."""
+    def __init__(self, make, most: int):
+        self.make, self.most, self.before = make, most // 2, {}
 
-    def __init__(self, path: str, most: int = 1_000_000):
+    def __missing__(self, key: str) -> bytes:
+        value = self.before.get(key)
+        if value is None:
+            value = self.make(key)
+        if len(self) >= self.most:
+            self.before = dict(self)
+            self.clear()
+        self[key] = value
+        return value
+
+
+class Encoder:
+    """Gives the ids of a text as little-endian 32-bit integers, the same as a plain
+    call of the tokenizer. The tokenizer works out each piece of text once.
+
+    Special tokens written in a text are read as such, or with ``specials=False`` as
+    ordinary text."""
+
+    def __init__(self, path: str, most: int = 2_000_000, specials: bool = True):
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.most = Tokenizer.from_file(path), most
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = not specials
         self.model = self.tokenizer.model
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values() if specials or not t.special]
         self.lower = self.tokenizer.normalizer is not None and self.tokenizer.normalizer.normalize_str("A") == "a"
         #: Whether a blank is part of the word behind it; else it is dropped.
         self.blank = self.tokenizer.encode(" a", add_special_tokens=False).tokens[0][0] != "a"
+        self.pieces = _Memory(self.piece_ids, most)
+        #: Words with a blank before them.
+        self.spaced = _Memory(lambda word: self.piece_ids(" " + word), most)
+
+    def whole_ids(self, text: str) -> bytes:
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
-    def __missing__(self, piece: str) -> bytes:
+    def piece_ids(self, piece: str) -> bytes:
+        plain = piece.removeprefix(" ")
+        if plain.isascii() and plain.isalpha():  # shown as it is, but for the blank
+            word = "Ġ" * (self.blank and plain is not piece) + (plain.lower() if self.lower else plain)
+            ids = [t.id for t in self.model.tokenize(word)]
+            return struct.pack(f"<{len(ids)}I", *ids)
         found = _LETTERS.fullmatch(piece)
-        if found and (found[1] or found[3]):
-            packed = b"".join(self[part] for part in found.groups() if part)
-        else:
-            if found:  # one word for the model: nothing to normalise or split
-                word = piece if self.blank else piece.lstrip(" ")
-                word = word.lower() if self.lower else word
-                ids = [t.id for t in self.model.tokenize(word.encode().decode("latin-1").translate(_SHOWN))]
-            else:
-                ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
-            packed = struct.pack(f"<{len(ids)}I", *ids)
-        if len(self) >= self.most:
-            self.clear()
-        self[piece] = packed
-        return packed
+        if found is None:
+            return self.whole_ids(piece)
+        if found[1] or found[3]:
+            return b"".join([self.spaced[part[1:]] if part[0] == " " else self.pieces[part] for part in found.groups() if part])
+        # one word for the model: nothing to normalise or split
+        word = piece if self.blank else piece.lstrip(" ")
+        word = word.lower() if self.lower else word
+        ids = [t.id for t in self.model.tokenize(word.encode().decode("latin-1").translate(_SHOWN))]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str | None) -> bytes:
         text = text or ""
-        pieces = _PIECE.findall(text) if self.blank or _SEPARATORS.search(text) else text.split()
-        return b"".join(map(self.__getitem__, pieces))
+        if any(token in text for token in self.added):
+            return self.whole_ids(text)
+        words = text.split()
+        if not self.blank and not _SEPARATORS.search(text):
+            return b"".join(map(self.pieces.__getitem__, words))
+        gaps = max(0, len(words) - 1)
+        if len(text) - sum(map(len, words)) != gaps or text.count(" ") + text.count("\n") != gaps:
+            return b"".join(map(self.pieces.__getitem__, _PIECE.findall(text)))
+        # a single blank or line break between any two words
+        lines = [line.split(" ") for line in text.split("\n")] if "\n" in text else [words]
+        lines = [b"".join([self.pieces[line[0]], *map(self.spaced.__getitem__, line[1:])]) for line in lines if line]
+        return (self.pieces["\n"] if len(lines) > 1 else b"").join(lines)
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> Encoder:
+def encoder(path: str, specials: bool = True) -> Encoder:
     """One encoder for each file and Python worker."""
-    return Encoder(path)
+    return Encoder(path, specials=specials)
