@@ -90,9 +90,11 @@ def near(own: np.ndarray, others: np.ndarray) -> np.ndarray:
     """Which words of ``others`` are near which of ``own``, for two tables of letters
     whose words are as long or, in ``others``, shorter by one."""
     short = others.shape[1]
+    if short == own.shape[1]:
+        return np.count_nonzero(own[:, None] != others, axis=2) == 1
     ahead = np.logical_and.accumulate(own[:, None, :short] == others, axis=2).sum(axis=2)
-    behind = np.logical_and.accumulate(own[:, None, own.shape[1] - short :][:, :, ::-1] == others[:, ::-1], axis=2).sum(axis=2)
-    return (ahead + behind >= own.shape[1] - 1) & (ahead < own.shape[1])
+    behind = np.logical_and.accumulate(own[:, None, :0:-1] == others[:, ::-1], axis=2).sum(axis=2)
+    return ahead + behind >= short
 
 
 def search(words: list[bytes], own: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
