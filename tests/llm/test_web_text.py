@@ -1,7 +1,10 @@
 """Main text of made-up pages."""
 
+from random import Random
+
 from samples import prose
-from turnaround.llm.web_text import page_texts
+from turnaround.llm import web_text
+from turnaround.llm.web_text import inferred, page_texts, parse, stream, wrapper_of, written
 
 
 def page(i: int, main: str) -> str:
@@ -84,3 +87,28 @@ def test_a_page_in_a_form_keeps_its_text(spark):
 def test_a_short_article_with_a_header_is_read_alone(spark):
     pages = [f"<header>Site</header><div><p>{prose(i, 90)}</p></div><article><header><h1>Title {i}</h1></header><p>{prose(50 + i, 9)}</p><footer>{i}</footer></article>" for i in range(3)]
     assert texts(spark, pages) == [f"Title {i}\n{prose(50 + i, 9)}" for i in range(3)]
+
+
+def test_optional_and_repeated_groups_and_slots_are_inferred():
+    pages = ["<p>Menu</p><dl><dt>a<dd>b<dt>c<dd>d</dl>", "<p>Menu</p><div>new</div><dl><dt>e<dd>f</dl>", "<p>Menu</p><dl><dt>g<dd>h</dl><ul><li>i</ul>"]
+    whole = inferred([written(stream(*parse(page))) for page in pages])
+    assert [(g.name, g.optional, g.text is None, g.pages) for g in whole.inner] == [("p", False, False, 3), ("div", True, False, 1), ("dl", False, True, 3), ("ul", True, False, 1)]
+    assert [(g.name, g.repeated, g.optional) for g in whole.inner[2].inner] == [("dt", "dt", False), ("dd", "dt", False)]
+    assert written(wrapper_of(written(whole))) == written(whole)
+
+
+def test_every_element_of_a_page_has_a_place_in_the_wrapper():
+    random = Random(5)
+    pages = ["".join(f"<{tag}>{random.random()}</{tag}>" for tag in random.choices(["p", "h2", "div", "ul", "pre"], k=random.randrange(1, 12))) for _ in range(60)]
+    own = [stream(*parse(page)) for page in pages]
+    for page, found in zip(pages, own):
+        assert sorted(at for group in found.inner for at in group.at) == list(range(1, page.count("</") + 1))
+    whole = inferred([written(found) for found in own])
+    assert whole.pages == 60 and whole.size == sum(found.size for found in own)
+    assert sum(group.size for group in whole.inner) == whole.size
+
+
+def test_parts_of_a_host_give_one_wrapper(spark, monkeypatch):
+    monkeypatch.setattr(web_text, "TOGETHER", 4)
+    pages = [f"<div class='text'><p>{prose(i, 60)}</p></div><div class='end'><p>Made with care</p></div>" for i in range(50)]
+    assert texts(spark, pages) == [prose(i, 60) for i in range(50)]
