@@ -48,6 +48,22 @@ def test_near_pairs_connect_all_close_fingerprints(spark, monkeypatch):
     assert [named.get(p, p) for p in prints] == [prints[r] for r in components(prints, 4)]
 
 
+def test_shards_keep_their_size_as_fingerprints_grow_in_number():
+    rng = np.random.default_rng(6)
+    sample, some = (rng.integers(0, 2**64, n, dtype=np.uint64) for n in (simhash.SAMPLE, 50_000))
+    first, second = simhash.parts(some, 5)[:2]
+
+    def crowd(leaves):  # the share of all values that a value meets in its leaf
+        return ((np.bincount(leaves) / len(leaves)) ** 2).sum()
+
+    for total, most_copies in [(10**6, 50), (10**7, 50), (10**8, 80), (10**9, 200)]:
+        router = simhash.Router(sample, total, 4)
+        _, inner, own = simhash.shards(router.inner[1], second, 1)
+        size = total * crowd(simhash.shards(router.outer[0], first, 0)[1]) * crowd(inner[own])
+        assert 300 < size < 1_500
+        assert sum(len(row) for _, row, _ in router.routes(some)) < most_copies * len(some)
+
+
 def test_components_of_documents(spark):
     base = prose(1, 400)
     texts = [base, base + " end", prose(2, 300), None, "", base.upper(), prose(2, 300), prose(3, 300)]

@@ -1,19 +1,24 @@
 """Near-duplicate documents by SimHash fingerprints and vantage-point trees.
 
-A fingerprint has 64 bits, and two documents are linked if theirs differ in
-few bits. To find every such pair, the 64 bits are cut into blocks: a pair that
-differs in ``radius`` bits differs in at most ``radius // blocks`` of some block.
-Each block has a vantage-point tree, fitted on a bounded sample, that parts
-fingerprints by the Hamming distance of their block to chosen vantage values.
-Its leaves are the shards. Every fingerprint belongs to one shard of each tree
-and visits those others that the triangle inequality can't rule out, so each
-pair meets in a shard, where the distance of the whole fingerprints decides.
+A fingerprint has 64 bits, and two documents are linked if theirs differ in at
+most ``radius``. To find every such pair, the bits are cut into ``radius + 1``
+blocks: some block of a pair is equal, and some other differs in one bit at most.
+Each block has two vantage-point trees, fitted on a bounded sample, that part
+fingerprints by the Hamming distance of their block to chosen vantage values. For
+each ordered pair of blocks, a leaf of the first one's outer tree and a leaf of
+the second one's inner tree make a shard. A fingerprint belongs to one shard of
+each pair and visits those others that the triangle inequality can't rule out, so
+each pair meets in a shard, where the distance of the whole fingerprints decides.
+Both trees grow with the input, so shards keep their size: from a million to ten
+billion fingerprints, about a thousand belong to each.
 Equal fingerprints count as one from the start, and a shard returns a linked
 group as a star, so that large groups of copies don't turn into all their pairs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +30,8 @@ from turnaround.llm.components import connected_components
 
 #: Fingerprints that the trees are fitted on, and the aim for those of a shard.
 SAMPLE, SHARD = 20_000, 1_500
+#: Least leaves of an inner tree, and most that an outer one is asked for.
+INNER, OUTER = 4, 4_096
 
 
 def fingerprint(text: str | None, shingle: int = 4) -> int:
@@ -132,24 +139,48 @@ def linked(own: np.ndarray, visitors: np.ndarray, radius: int) -> list[tuple[int
     return pairs
 
 
-def near_pairs(prints: DataFrame, total: int, radius: int = 4, blocks: int = 4) -> DataFrame:
-    """Pairs ``a``, ``b`` that connect all distinct ``print`` values within
-    ``radius`` bits of each other. ``total`` is their number."""
-    width, apart = 64 // blocks, radius // blocks
-    sample = prints.orderBy(F.xxhash64("print"), "print").limit(SAMPLE).toPandas()["print"].to_numpy(np.int64)
+def parts(values: np.ndarray, blocks: int) -> list[np.ndarray]:
+    """The bits of unsigned 64-bit ``values``, cut into ``blocks`` numbers."""
+    edges = [64 * b // blocks for b in range(blocks + 1)]
+    return [values >> np.uint64(low) & np.uint64((1 << high - low) - 1) for low, high in zip(edges, edges[1:])]
+
+
+class Router:
+    """Sends fingerprints to their shards. ``sample`` stands for ``total`` of them."""
 
-    def parts(values: np.ndarray) -> list[np.ndarray]:
-        return [(values.view(np.uint64) >> np.uint64(width * b)) & np.uint64((1 << width) - 1) for b in range(blocks)]
+    def __init__(self, sample: np.ndarray, total: int, radius: int):
+        self.blocks = radius + 1
+        needed = -(-total // SHARD)
+        inner = max(INNER, -(-needed // OUTER))
+        cut = parts(sample, self.blocks)
+        self.outer = [fit_tree(part, -(-needed // inner)) for part in cut]
+        self.inner = [fit_tree(part, inner) for part in cut]
 
-    trees = [fit_tree(values, -(-total // SHARD)) for values in parts(sample)]
+    def routes(self, values: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Shard, row number and whether it is the row's own shard, for each
+        ordered pair of blocks."""
+        cut, homes = parts(values, self.blocks), []
+        for tree, part in zip(self.outer, cut):
+            row, leaf, _ = shards(tree, part, 0)
+            homes.append(leaf[np.argsort(row)])
+        for second, (tree, part) in enumerate(zip(self.inner, cut)):
+            row, leaf, own = shards(tree, part, 1)
+            for first, home in enumerate(homes):
+                if first != second:
+                    yield ((home[row] * len(tree) * 2 + leaf) * self.blocks + first) * self.blocks + second, row, own
+
+
+def near_pairs(prints: DataFrame, total: int, radius: int = 4) -> DataFrame:
+    """Pairs ``a``, ``b`` that connect all distinct ``print`` values within
+    ``radius`` bits (1 or more) of each other. ``total`` is their number."""
+    sample = prints.orderBy(F.xxhash64("print"), "print").limit(SAMPLE).toPandas()["print"].to_numpy(np.int64)
+    router = Router(sample.view(np.uint64), total, radius)
 
     def route(batches):
         for batch in batches:
             values = batch["print"].to_numpy()
-            for number, (tree, part) in enumerate(zip(trees, parts(values))):
-                row, leaf, own = shards(tree, part, apart)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(leaf * blocks + number), pa.array(values[row]), pa.array(own)], names=["shard", "print", "own"])
+            for shard, row, own in router.routes(values.view(np.uint64)):
+                yield pa.RecordBatch.from_arrays([pa.array(shard), pa.array(values[row]), pa.array(own)], names=["shard", "print", "own"])
 
     def links(group: pa.Table) -> pa.Table:
         values, own = group["print"].to_numpy().view(np.uint64), group["own"].to_numpy()
