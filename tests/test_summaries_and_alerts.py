@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 import oracle
 from turnaround.plans.audit import still_owed
-from turnaround.plans.orders import bucketed_care_orders
+from turnaround.plans.orders import bucketed_care_orders, unique_orders
 from turnaround.plans.sketches import EXACT_RANGES_SQL, answer_ranges, store_sketches, turnaround_sketches
+from turnaround.sources.bucketed import store_by_key
 from turnaround.sources.tables import tables
 from turnaround.streaming.alerts import overdue_discharge_alerts
 
@@ -52,6 +53,30 @@ def test_stored_orders_join_visits_without_a_shuffle(spark, scratch_dir):
     assert "Exchange" not in orders.groupBy("admission_id").count()._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_key_with_half_of_the_rows_is_written_by_several_tasks(spark, scratch_dir):
+    rows = spark.range(0, 40_000, 1, 8).select("id", F.when(F.col("id") % 2 == 0, 7).otherwise(F.hash("id")).alias("k"))
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    old = spark.conf.get(size)
+    try:
+        spark.conf.set(size, "20k")  # as if there were far more rows
+        kept = store_by_key(rows, "rows_by_k", f"{scratch_dir}/rows", "k", buckets=4)
+    finally:
+        spark.conf.set(size, old)
+    assert kept.exceptAll(rows).isEmpty() and kept.count() == 40_000
+    files = [r[0] for r in kept.where("k = 7").select(F.input_file_name()).distinct().collect()]
+    assert len(files) > 3 and len({name.split("_")[-1].split(".")[0] for name in files}) == 1  # parts of one bucket
+    for name in files:
+        keys = [r["k"] for r in spark.read.parquet(name).coalesce(1).collect()]
+        assert keys == sorted(keys)
+    assert "Exchange" not in kept.groupBy("k").count()._jdf.queryExecution().executedPlan().toString()
+
+
+def test_orders_are_not_sorted_before_they_are_dealt_out(spark):
+    orders = unique_orders(tables(spark, oracle.data_dir("sf0.001")).care_orders)
+    above, below = orders._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning")
+    assert "Sort" in above and "Sort" not in below
+
+
 def test_alerts_stay_the_same_after_stops_and_late_files(spark, scratch_dir):
     data, out = oracle.data_dir("sf0.001"), f"{scratch_dir}/alerts"
     t, sources = tables(spark, data), {"orders_source": f"{scratch_dir}/orders", "visits_source": f"{scratch_dir}/visits"}

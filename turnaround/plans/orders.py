@@ -20,8 +20,11 @@ from turnaround.sources.tables import tables
 
 def unique_orders(care_orders: DataFrame) -> DataFrame:
     """One row per order number: redelivered orders repeat the whole row, so
-    any copy stands for the order."""
-    return care_orders.dropDuplicates(["order_id"])
+    any copy stands for the order.
+
+    Copies are few, so orders are dealt out by number first: looking for copies
+    before that would sort all that a task reads, to drop next to nothing."""
+    return care_orders.repartition("order_id").dropDuplicates(["order_id"])
 
 
 def order_timestamp_parts(spark: SparkSession, data_dir: str) -> DataFrame:
